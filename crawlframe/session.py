@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +27,36 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_SETTINGS.items():
         spark.conf.set(key, value)
     enable_jvm_charsets(spark)
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The archive reader runs Python on the executors; the package is zipped
+    once per Spark context and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="crawlframe-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def build_session(app_name: str = "crawlframe", master: str | None = None) -> SparkSession:
     """Create (or get) a session with the recommended settings."""
     builder = (
