@@ -130,3 +130,20 @@ def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored page archive with this crawl's newest pages merged in."""
     return pages.merge_into_archive(page_archive(spark, tables_dir), _extracted(spark, tables_dir))
+
+
+def page_archive_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge this crawl into a versioned page archive seeded from ``page_archive``.
+
+    ``store`` is the archive folder; by default a new one in the session's
+    shared work folder.  Returns the archive after the merge.
+    """
+    import uuid
+
+    from crawlframe.sinks import archive_store
+
+    root = store or f"{shared_work_dir(spark)}/page-archive-{uuid.uuid4().hex}"
+    archive_store.merge_pages(
+        spark, root, _extracted(spark, tables_dir), initial=page_archive(spark, tables_dir)
+    )
+    return archive_store.read_archive(spark, root)

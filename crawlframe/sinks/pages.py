@@ -100,6 +100,8 @@ def split_lines(lines: DataFrame, sep: str = DEFAULT_SEPARATOR) -> DataFrame:
 def read_text(spark: SparkSession, path: str, sep: str = DEFAULT_SEPARATOR) -> DataFrame:
     """Read a page text folder (gzip or plain files) back as ``key``, ``html``.
 
-    Hidden and marker files (names starting with ``.`` or ``_``) are skipped.
+    Files in sub-folders (such as a streaming job's per-batch folders) are
+    read too; hidden and marker files (names starting with ``.`` or ``_``)
+    are skipped.
     """
-    return split_lines(spark.read.text(path), sep)
+    return split_lines(spark.read.option("recursiveFileLookup", "true").text(path), sep)
