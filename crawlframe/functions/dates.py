@@ -5,8 +5,8 @@ read leniently: full day and month names, one-digit fields, a numeric offset
 or a common zone abbreviation, trailing text, and out-of-range fields that
 roll over (31 Nov is 1 Dec).  Spark's datetime parser rejects ``EEE`` and does
 not roll fields over, so the fields are pulled out with one regular
-expression and the instant is computed with ``make_timestamp`` plus a
-day-time interval, all inside the JVM.
+expression and the instant is computed from the first of the month plus the
+fields in seconds, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -77,18 +77,39 @@ def http_date_parse(value: Column) -> Column:
     first_of_month = F.try_make_timestamp(
         year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    local = first_of_month + F.make_dt_interval(day - 1, hour, minute, second)
-    instant = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-    return F.when(matched & month.isNotNull(), instant).cast("timestamp")
+    # Epoch-second arithmetic: interval addition would follow the session
+    # time zone's daylight-saving rules.
+    seconds = (
+        F.unix_seconds(first_of_month)
+        + (day - 1).cast("bigint") * 86400
+        + hour.cast("bigint") * 3600
+        + minute.cast("bigint") * 60
+        + second.cast("bigint")
+        - offset_minutes.cast("bigint") * 60
+    )
+    return F.when(matched & month.isNotNull(), F.timestamp_seconds(seconds))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of an instant as ``timestamp_ntz``.
+
+    Built from epoch seconds so that neither the session time zone nor its
+    daylight-saving gaps and overlaps play a part.
+    """
+    seconds = F.unix_micros(ts)
+    days = F.floor(seconds / F.lit(86_400_000_000)).cast("int")
+    rest = (seconds - days.cast("bigint") * 86_400_000_000).cast("decimal(18,6)") / F.lit(1_000_000)
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
 
 
 def date_stamp(ts: Column, pattern: str = DEFAULT_STAMP_PATTERN, tz: str = "UTC") -> Column:
     """Format a timestamp with ``pattern`` on the wall clock of zone ``tz``.
 
-    The session time zone is factored out, so the stamp depends only on the
-    instant and ``tz``.
+    The result depends only on the instant and ``tz``, never on the session
+    time zone.
     """
-    wall = F.convert_timezone(
-        F.current_timezone(), F.lit(tz), ts.cast("timestamp_ntz")
-    )
+    wall = utc_wall_clock(ts)
+    if tz.upper() not in ("UTC", "GMT", "Z"):
+        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
     return F.date_format(wall, pattern)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.dates import utc_wall_clock
+
 POSITION = ("source_file", "record_index")
 
 
@@ -23,7 +25,7 @@ def positions(df: DataFrame, *columns: str | Column) -> DataFrame:
 
 def utc_date(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.to_date(utc_wall_clock(ts))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

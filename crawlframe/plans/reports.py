@@ -147,3 +147,36 @@ def page_archive_upsert(spark: SparkSession, tables_dir: str, store: str | None
         spark, root, _extracted(spark, tables_dir), initial=page_archive(spark, tables_dir)
     )
     return archive_store.read_archive(spark, root)
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names).
+
+DAMAGED_RECORDS_SQL = """
+SELECT DISTINCT source_file, record_index, record_id,
+       content_length AS declared, octet_length(block) AS stored, truncated,
+       octet_length(block) < content_length AS cut
+FROM warc_records
+WHERE octet_length(block) < content_length OR truncated IS NOT NULL
+"""
+
+REPEATED_RECORD_IDS_SQL = """
+WITH pos AS (
+  SELECT DISTINCT source_file, record_index, record_id,
+         octet_length(block) = content_length AS complete, md5(block) AS digest
+  FROM warc_records)
+SELECT record_id, count(*) AS positions, count(DISTINCT source_file) AS files,
+       count(*) FILTER (WHERE complete) AS complete, count(DISTINCT digest) = 1 AS same_block
+FROM pos GROUP BY record_id HAVING count(*) >= 2
+"""
+
+DEDUPE_RECORDS_SQL = """
+WITH pos AS (
+  SELECT DISTINCT source_file, record_index, record_id,
+         coalesce(octet_length(block) = content_length, false) AS complete
+  FROM warc_records),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id
+           ORDER BY complete DESC, contains(source_file, 'COPYING'), source_file, record_index) AS rn
+  FROM pos)
+SELECT record_id, source_file, record_index FROM ranked WHERE rn = 1
+"""

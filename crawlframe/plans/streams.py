@@ -87,3 +87,31 @@ def stream_late_file_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ignored_files(crawl_files(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names).
+
+STREAM_IGNORED_FILES_SQL = """
+SELECT file_name,
+       CASE WHEN contains(file_name, 'COPYING') THEN 'in_flight'
+            WHEN modified_at < TIMESTAMPTZ '2016-10-01 00:00:00+00' THEN 'before_since'
+            WHEN epoch_us(arrived_at) - epoch_us(modified_at) > 600000000 THEN 'too_late'
+            ELSE 'read' END AS outcome
+FROM crawl_files
+"""
+
+STREAM_SKIP_IN_FLIGHT_SQL = """
+SELECT file_name FROM crawl_files WHERE NOT contains(file_name, 'COPYING')
+"""
+
+STREAM_NEW_FILES_ONLY_SQL = """
+SELECT file_name, modified_at FROM crawl_files
+WHERE modified_at >= TIMESTAMPTZ '2016-10-01 00:00:00+00'
+"""
+
+STREAM_LATE_FILE_HORIZON_SQL = """
+SELECT file_name,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(modified_at)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM crawl_files
+WHERE epoch_us(arrived_at) - epoch_us(modified_at) <= 600000000
+"""
