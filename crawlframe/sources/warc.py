@@ -22,7 +22,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -81,19 +81,37 @@ _ARROW_SCHEMA = pa.schema(
 
 
 def file_name(path: str) -> str:
-    """The last path segment of a file URI, percent escapes decoded."""
-    return unquote(path.rstrip("/").rsplit("/", 1)[-1])
+    """The last segment of a file path as Spark lists it (not percent-encoded)."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _local_path(path: str) -> str | None:
+    """The local path of a ``file:`` path string, or None for other schemes."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return rest
+    if "://" not in path:
+        return path
+    return None
 
 
 def open_path(path: str):
-    """Open a file URI for reading on an executor (local or any Arrow filesystem)."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return open(unquote(parsed.path), "rb")
+    """Open a path as Spark lists it (``file:/...``, ``hdfs://host/...``) for reading.
+
+    Spark's listings hold raw Hadoop path strings, so names with spaces or
+    ``%`` are taken literally, never percent-decoded.
+    """
+    local = _local_path(path)
+    if local is not None:
+        return open(local, "rb")
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_stream(inner)
+    scheme, rest = path.split("://", 1)
+    netloc, _, inner = rest.partition("/")
+    filesystem, located = fs.FileSystem.from_uri(f"{scheme}://{netloc}/{quote(inner)}")
+    return filesystem.open_input_stream(located)
 
 
 class _Reader:
@@ -276,13 +294,17 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 
 def _filesystem(path: str):
+    """Arrow filesystem, root path inside it and a function giving Spark-style paths."""
     from pyarrow import fs
 
+    local = _local_path(path)
+    if local is not None:
+        return fs.LocalFileSystem(), local, lambda p: "file:" + p
     parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parsed.path), "file://"
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem, inner, f"{parsed.scheme}://{parsed.netloc}"
+    filesystem, root = fs.FileSystem.from_uri(path)
+    if root.startswith("/"):
+        return filesystem, root, lambda p: f"{parsed.scheme}://{parsed.netloc}{p}"
+    return filesystem, root, lambda p: f"{parsed.scheme}://{p}"
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -296,7 +318,7 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    filesystem, root, prefix = _filesystem(path)
+    filesystem, root, spark_path = _filesystem(path)
     infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=False))
     rows = []
     for info in infos:
@@ -305,8 +327,7 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
         relative = info.path[len(root.rstrip("/")):].lstrip("/")
         if any(part.startswith((".", "_")) for part in relative.split("/")):
             continue
-        location = prefix + info.path if prefix == "file://" else f"{prefix}{info.path}"
-        rows.append((location, info.mtime, info.size))
+        rows.append((spark_path(info.path), info.mtime, info.size))
     rows.sort()
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
