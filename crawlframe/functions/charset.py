@@ -8,6 +8,7 @@ the work stays in the executor JVM.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,17 @@ def enable_jvm_charsets(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def charset_detect(content_type: Column) -> Column:
-    """The charset a ``Content-Type`` value declares, or UTF-8.
+def declared_charset(content_type: Column) -> Column:
+    """The charset a ``Content-Type`` value declares, or null when it declares none.
 
     Quotes are deleted, the value is split at ``;`` and every piece holding
     the lower-case text ``charset`` is considered.  Such a piece yields the
     text after its first ``=``, or else after its first ``:``; the last piece
     that yields a value wins.  The value is not trimmed, so ``charset= utf-8``
-    yields a name with a leading space that later fails to decode.
+    yields a name with a leading space that later fails to decode.  With no
+    such piece the result is null; :func:`charset_detect` then uses UTF-8.
     """
-    unquoted = F.translate(content_type, "\"'", "")
+    unquoted = F.replace(F.replace(content_type, F.lit('"'), F.lit("")), F.lit("'"), F.lit(""))
     pieces = F.split(unquoted, ";")
 
     def value_of(piece: Column) -> Column:
@@ -51,19 +53,52 @@ def charset_detect(content_type: Column) -> Column:
         F.transform(F.filter(pieces, lambda p: F.instr(p, "charset") > 0), value_of),
         lambda v: v.isNotNull(),
     )
-    last = F.get(values, F.size(values) - 1)
-    return F.coalesce(last, F.lit(DEFAULT_CHARSET))
+    return F.get(values, F.size(values) - 1)
+
+
+def charset_detect(content_type: Column) -> Column:
+    """The charset a ``Content-Type`` value declares, or UTF-8 (see :func:`declared_charset`)."""
+    return F.coalesce(declared_charset(content_type), F.lit(DEFAULT_CHARSET))
+
+
+def canonical_charset(charset: Column) -> Column:
+    """The JVM's canonical name of a supported charset (``latin1`` gives ``ISO-8859-1``)."""
+    return F.when(
+        charset_is_supported(charset),
+        F.call_function("reflect", F.lit("java.nio.charset.Charset"), F.lit("forName"), charset),
+    )
+
+
+_JVM_CHARSET_NAMES: list[str] | None = None
+
+
+def jvm_charset_names() -> list[str]:
+    """Every charset name and alias the JVM supports, lower-cased.
+
+    Read once from the driver's JVM (``Charset.availableCharsets`` and each
+    charset's aliases); executors run the same Java runtime.
+    """
+    global _JVM_CHARSET_NAMES
+    if _JVM_CHARSET_NAMES is None:
+        jvm = SparkContext._active_spark_context._jvm
+        names = set()
+        charsets = jvm.java.nio.charset.Charset.availableCharsets()
+        for name in list(charsets.keySet().toArray()):
+            names.add(str(name).lower())
+            for alias in list(charsets.get(name).aliases().toArray()):
+                names.add(str(alias).lower())
+        _JVM_CHARSET_NAMES = sorted(names)
+    return _JVM_CHARSET_NAMES
 
 
 def charset_is_supported(charset: Column) -> Column:
     """True when the JVM knows the charset name or alias (case ignored).
 
-    Empty names and names with white space are illegal and give false.
+    Empty names and names with white space are illegal and give false.  The
+    test is a hash-set lookup compiled into the generated code, not a
+    reflective call per row.
     """
-    supported = F.try_reflect(
-        F.lit("java.nio.charset.Charset"), F.lit("isSupported"), charset
-    )
-    return F.coalesce(supported == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(charset).isin(jvm_charset_names()), F.lit(False))
 
 
 def decode_payload(payload: Column, charset: Column) -> Column:

@@ -18,9 +18,9 @@ def html_single_line(text: Column) -> Column:
     while ``a\\r\\nb`` becomes ``a b``.  Nothing is trimmed, tags and entities
     are untouched, and non-ASCII spaces (NBSP, U+2028) stay.
     """
-    step1 = F.translate(text, "\r\t", "  ")
+    step1 = F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" "))
     step2 = F.regexp_replace(step1, ASCII_SPACE_RUN, " ")
-    return F.translate(step2, "\n", "")
+    return F.replace(step2, F.lit("\n"), F.lit(""))
 
 
 def count_char(text: Column, char: str) -> Column:

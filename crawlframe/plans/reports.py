@@ -180,3 +180,10 @@ ranked AS (
   FROM pos)
 SELECT record_id, source_file, record_index FROM ranked WHERE rn = 1
 """
+
+
+def undeclared_charset_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guessed charset of every kept page whose ``Content-Type`` declares none."""
+    from crawlframe.operators.charset_guess import guess_undeclared_charsets
+
+    return guess_undeclared_charsets(_extracted(spark, tables_dir))

@@ -3,7 +3,7 @@
 import os
 
 from crawlframe.operators.extract import extract_html, kept_pages
-from crawlframe.plans.tables import warc_records
+from crawlframe.plans.tables import spread, warc_records
 from crawlframe.sources.warc import warc_scan
 
 from archives import sample_records, write
@@ -14,10 +14,18 @@ def plan_of(df):
 
 
 def test_extraction_over_stored_records_has_no_python_and_no_shuffle(spark, data_dir):
-    pages = kept_pages(extract_html(warc_records(spark, os.path.join(data_dir, "sf0.001")))).select("key", "html")
+    records = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warc_records.parquet"))
+    pages = kept_pages(extract_html(records)).select("key", "html")
     plan = plan_of(pages)
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "Reflect" not in plan
+
+
+def test_large_scans_are_not_spread(spark, data_dir):
+    records = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warc_records.parquet"))
+    many = records.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many
 
 
 def test_archive_job_plan_has_no_shuffle(spark, scratch):
