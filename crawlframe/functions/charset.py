@@ -98,7 +98,26 @@ def charset_is_supported(charset: Column) -> Column:
     test is a hash-set lookup compiled into the generated code, not a
     reflective call per row.
     """
-    return F.coalesce(F.lower(charset).isin(jvm_charset_names()), F.lit(False))
+    lowered = F.lower(charset)
+    jc = getattr(lowered, "_jc", None)
+    if jc is not None:
+        member = Column(jc.isInCollection(_jvm_name_list()))
+    else:
+        member = lowered.isin(jvm_charset_names())
+    return F.coalesce(member, F.lit(False))
+
+
+_JVM_NAME_LIST = None
+
+
+def _jvm_name_list():
+    """The charset names as one JVM list, built with a few gateway calls and kept."""
+    global _JVM_NAME_LIST
+    if _JVM_NAME_LIST is None:
+        jvm = SparkContext._active_spark_context._jvm
+        joined = "\n".join(jvm_charset_names())
+        _JVM_NAME_LIST = jvm.java.util.regex.Pattern.compile("\n").splitAsStream(joined).toList()
+    return _JVM_NAME_LIST
 
 
 def decode_payload(payload: Column, charset: Column) -> Column:

@@ -57,27 +57,34 @@ def http_message_split(records: DataFrame) -> DataFrame:
     ``http_date`` and ``payload``; all but ``has_http`` are null for a
     record without an HTTP message.  The ``block`` column is kept.
     """
+    return _split_stages(records).drop("_head_end", "_head")
+
+
+def _split_stages(records: DataFrame) -> DataFrame:
+    """The HTTP split as a few projections (each one is analysed only once)."""
     block = F.col("block")
     typed = http.is_http_block_type(F.col("block_type")) & block.isNotNull()
-    staged = records.withColumn("_head_end", F.when(typed, http.head_end_position(block)))
-    staged = staged.withColumn("_head", F.when(typed, http.http_head(block, F.col("_head_end"))))
+    staged = records.withColumns({"_head_end": F.when(typed, http.head_end_position(block))})
+    staged = staged.withColumns({"_head": F.when(typed, http.http_head(block, F.col("_head_end")))})
     line = http.start_line(F.col("_head"))
-    staged = staged.withColumn(
-        "has_http", typed & F.coalesce(http.is_http_start_line(line), F.lit(False))
+    staged = staged.withColumns(
+        {"has_http": typed & F.coalesce(http.is_http_start_line(line), F.lit(False))}
     )
     has_http = F.col("has_http")
-    staged = staged.withColumn("status", F.when(has_http, http.status_code(line)))
-    staged = staged.withColumn(
-        "http_headers", F.when(has_http, http.header_list(F.col("_head")))
+    staged = staged.withColumns(
+        {
+            "status": F.when(has_http, http.status_code(line)),
+            "http_headers": F.when(has_http, http.header_list(F.col("_head"))),
+            "payload": F.when(has_http, http.http_payload(block, F.col("_head_end"))),
+        }
     )
-    staged = staged.withColumn(
-        "content_type", http.header_value(F.col("http_headers"), "Content-Type")
+    headers = F.col("http_headers")
+    return staged.withColumns(
+        {
+            "content_type": http.header_value(headers, "Content-Type"),
+            "http_date": http.header_value(headers, "Date"),
+        }
     )
-    staged = staged.withColumn("http_date", http.header_value(F.col("http_headers"), "Date"))
-    staged = staged.withColumn(
-        "payload", F.when(has_http, http.http_payload(block, F.col("_head_end")))
-    )
-    return staged.drop("_head_end", "_head")
 
 
 def extract_html(
@@ -97,53 +104,55 @@ def extract_html(
     the project's historical month-less 12-hour stamp in UTC.  The session must
     have :func:`crawlframe.functions.charset.enable_jvm_charsets` applied.
     """
-    df = records.withColumn("read_error", _read_error(records))
-    df = df.withColumn("complete", _complete(records))
+    df = records.withColumns({"read_error": _read_error(records), "complete": _complete(records)})
     df = http_message_split(df).drop("block")
     uri = F.col("target_uri")
-    df = df.withColumn("uri_ok", url.uri_is_well_formed(uri))
-    df = df.withColumn(
-        "html_type", F.col("has_http") & F.coalesce(F.col("content_type").contains("text/html"), F.lit(False))
-    )
-    df = df.withColumn("declared_charset", F.when(F.col("has_http"), cs.charset_detect(F.col("content_type"))))
-    df = df.withColumn(
-        "decodable",
-        ~F.col("read_error") & F.col("has_http") & F.col("uri_ok") & F.col("html_type"),
+    has_http = F.col("has_http")
+    df = df.withColumns(
+        {
+            "uri_ok": url.uri_is_well_formed(uri),
+            "html_type": has_http & F.coalesce(F.col("content_type").contains("text/html"), F.lit(False)),
+            "declared_charset": F.when(has_http, cs.charset_detect(F.col("content_type"))),
+            "url_parts": url.url_parts(uri),
+            "http_fetched_at": F.when(has_http, dates.http_date_parse(F.col("http_date"))),
+        }
     )
-    df = df.withColumn(
-        "charset_ok", F.when(F.col("decodable"), cs.charset_is_supported(F.col("declared_charset")))
+    stamp = dates.date_stamp(F.col("http_fetched_at"), stamp_pattern, tz)
+    decodable = ~F.col("read_error") & has_http & F.col("uri_ok") & F.col("html_type")
+    df = df.withColumns(
+        {
+            "decodable": decodable,
+            "any_key": F.when(
+                uri.isNotNull(), F.concat_ws("::", url.url_key_from_parts(uri, F.col("url_parts")), stamp)
+            ),
+        }
     )
-    df = df.withColumn(
-        "text",
-        F.when(F.col("charset_ok"), cs.decode_with(F.col("payload"), F.col("declared_charset"))),
+    df = df.withColumns(
+        {"charset_ok": F.when(F.col("decodable"), cs.charset_is_supported(F.col("declared_charset")))}
     )
-    df = df.withColumn(
-        "reject_reason",
-        F.when(F.col("read_error"), F.lit("read_error"))
-        .when(~F.col("has_http"), F.lit("no_http"))
-        .when(~F.col("uri_ok"), F.lit("bad_uri"))
-        .when(~F.col("html_type"), F.lit("not_html"))
-        .when(~F.col("charset_ok"), F.lit("bad_charset")),
+    df = df.withColumns(
+        {
+            "text": F.when(F.col("charset_ok"), cs.decode_with(F.col("payload"), F.col("declared_charset"))),
+            "reject_reason": F.when(F.col("read_error"), F.lit("read_error"))
+            .when(~has_http, F.lit("no_http"))
+            .when(~F.col("uri_ok"), F.lit("bad_uri"))
+            .when(~F.col("html_type"), F.lit("not_html"))
+            .when(~F.col("charset_ok"), F.lit("bad_charset")),
+        }
     )
     kept = F.col("reject_reason").isNull()
-    df = df.withColumn("url_parts", url.url_parts(uri))
-    df = df.withColumn("http_fetched_at", F.when(F.col("has_http"), dates.http_date_parse(F.col("http_date"))))
-    stamp = dates.date_stamp(F.col("http_fetched_at"), stamp_pattern, tz)
-    df = df.withColumn(
-        "any_key",
-        F.when(uri.isNotNull(), F.concat_ws("::", url.url_key_from_parts(uri, F.col("url_parts")), stamp)),
-    )
     parts = F.col("url_parts")
-    return df.select(
-        "*",
-        F.when(kept, F.col("any_key")).alias("key"),
-        F.when(kept, text.html_single_line(F.col("text"))).alias("html"),
-        F.when(kept, parts["protocol"]).alias("protocol"),
-        F.when(kept, parts["host"]).alias("host"),
-        F.when(kept, parts["path"]).alias("path"),
-        F.when(kept, parts["query"]).alias("query"),
-        F.when(kept, F.col("http_fetched_at")).alias("fetched_at"),
-        F.when(kept, F.col("declared_charset")).alias("charset"),
+    return df.withColumns(
+        {
+            "key": F.when(kept, F.col("any_key")),
+            "html": F.when(kept, text.html_single_line(F.col("text"))),
+            "protocol": F.when(kept, parts["protocol"]),
+            "host": F.when(kept, parts["host"]),
+            "path": F.when(kept, parts["path"]),
+            "query": F.when(kept, parts["query"]),
+            "fetched_at": F.when(kept, F.col("http_fetched_at")),
+            "charset": F.when(kept, F.col("declared_charset")),
+        }
     )
 
 
