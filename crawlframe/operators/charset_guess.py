@@ -7,20 +7,18 @@ learned from them: ASCII bytes carry no information about the charset, while
 the high bytes differ sharply (UTF-8 lead and continuation bytes, the
 positions of letters such as ``õ``, ``š`` or ``ž`` in single-byte charsets).
 
-Everything but the byte histogram is Spark work: the histogram is one
-vectorised NumPy ``bincount`` per Arrow batch; training is a sum over
-(label, byte) pairs with map-side partial aggregation; scoring joins each
-page's non-zero bytes with the model, whose size is bounded by the number
+All of it is built-in Spark work.  The high bytes of a payload are pulled
+out of its hex form with one regular expression anchored with ``\\G`` (so
+matches stay on byte boundaries and the scan is linear); training is a count
+over (label, byte) pairs with map-side partial aggregation; scoring joins
+each page's byte counts with the model, whose size is bounded by the number
 of labels times 128 and checked before it is broadcast.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from crawlframe.functions import charset as cs
 from crawlframe.functions.text import REPLACEMENT_CHAR
@@ -38,18 +36,13 @@ MIN_PAGES_PER_LABEL = 3
 # Broadcast the model only up to this many (label, byte) rows.
 MAX_BROADCAST_MODEL_ROWS = 200_000
 
+# In the hex form of a payload: skip whole low bytes, capture the next high byte.
+_HIGH_BYTE_HEX = r"\G(?:[0-7][0-9A-F])*?([89A-F][0-9A-F])"
 
-@pandas_udf("array<int>")
-def high_byte_histogram(payload: pd.Series) -> pd.Series:
-    """Counts of the bytes 0x80..0xFF of each payload (128 bins)."""
 
-    def histogram(data) -> np.ndarray:
-        if data is None:
-            return np.zeros(HIGH_BYTES, dtype=np.int32)
-        arr = np.frombuffer(data, dtype=np.uint8)
-        return np.bincount(arr[arr >= 0x80] - 0x80, minlength=HIGH_BYTES).astype(np.int32)
-
-    return payload.map(histogram)
+def high_bytes(payload: Column) -> Column:
+    """``array<string>`` of the payload's bytes 0x80-0xFF, as two hex digits each."""
+    return F.regexp_extract_all(F.hex(payload), F.lit(_HIGH_BYTE_HEX), F.lit(1))
 
 
 def _kept_html(extracted: DataFrame) -> DataFrame:
@@ -57,7 +50,7 @@ def _kept_html(extracted: DataFrame) -> DataFrame:
 
 
 def labelled_pages(extracted: DataFrame) -> DataFrame:
-    """Pages whose declared charset decodes cleanly, with their byte histograms."""
+    """Pages whose declared charset decodes cleanly, with their high bytes."""
     declared = cs.declared_charset(F.col("content_type"))
     pages = _kept_html(extracted).where(
         declared.isNotNull() & ~F.col("html").contains(REPLACEMENT_CHAR)
@@ -65,32 +58,56 @@ def labelled_pages(extracted: DataFrame) -> DataFrame:
     return positions(
         pages,
         "record_id",
-        cs.canonical_charset(declared).alias("label"),
-        high_byte_histogram(F.col("payload")).alias("hist"),
+        declared.alias("declared"),
+        high_bytes(F.col("payload")).alias("bytes"),
     )
 
 
+def _canonical_labels(pages: DataFrame) -> DataFrame:
+    """Replace the declared name by the JVM's canonical name (``latin1`` is ``ISO-8859-1``)."""
+    return pages.withColumn("label", cs.canonical_charset(F.col("declared"))).drop("declared")
+
+
 def undeclared_pages(extracted: DataFrame) -> DataFrame:
     """Kept HTML pages whose ``Content-Type`` declares no charset."""
     pages = _kept_html(extracted).where(cs.declared_charset(F.col("content_type")).isNull())
-    return positions(pages, "record_id", high_byte_histogram(F.col("payload")).alias("hist"))
+    return positions(pages, "record_id", high_bytes(F.col("payload")).alias("bytes"))
 
 
 def _byte_counts(pages: DataFrame, *keys: str) -> DataFrame:
-    exploded = pages.select(*keys, F.posexplode("hist").alias("byte", "n"))
-    return exploded.where(F.col("n") > 0)
+    """Non-zero ``(keys..., byte, n)`` counts, ``byte`` in 0..127 for 0x80..0xFF."""
+    exploded = pages.select(*keys, F.explode("bytes").alias("hex"))
+    byte = (F.conv("hex", 16, 10).cast("int") - F.lit(0x80)).alias("byte")
+    return exploded.groupBy(*keys, byte).agg(F.count(F.lit(1)).alias("n"))
+
+
+_PAGE = "page"
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """Model rows ``label, byte, log_p, log_prior`` (one per label and high byte)."""
-    pages = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("pages")).where(
+    """Model rows ``label, byte, log_p, log_prior`` (one per label and high byte).
+
+    The labelled pages are read once: each page's high bytes plus one page
+    marker are counted per label in a single partial aggregation, and that
+    small (labels x 129) table is materialised before the model is derived.
+    Declared names are made canonical on that small table, not per page.
+    """
+    items = F.explode(F.concat(F.col("bytes"), F.array(F.lit(_PAGE)))).alias("item")
+    raw = labelled.select("declared", items).groupBy("declared", "item").agg(F.count(F.lit(1)).alias("n"))
+    stats = _canonical_labels(raw).groupBy("label", "item").agg(F.sum("n").alias("n"))
+    stats = stats.where(F.col("label").isNotNull()).checkpoint(eager=True)
+    per_label = stats.where(F.col("item") == _PAGE).select("label", F.col("n").alias("pages")).where(
         F.col("pages") >= MIN_PAGES_PER_LABEL
     )
-    counts = _byte_counts(labelled, "label").groupBy("label", "byte").agg(F.sum("n").alias("n"))
-    grid = pages.select("label", "pages", F.explode(F.sequence(F.lit(0), F.lit(HIGH_BYTES - 1))).alias("byte"))
+    counts = stats.where(F.col("item") != _PAGE).select(
+        "label", (F.conv("item", 16, 10).cast("int") - F.lit(0x80)).alias("byte"), "n"
+    )
+    grid = per_label.select(
+        "label", "pages", F.explode(F.sequence(F.lit(0), F.lit(HIGH_BYTES - 1))).alias("byte")
+    )
     model = grid.join(counts, ["label", "byte"], "left").fillna(0, subset=["n"])
     totals = model.groupBy("label").agg(F.sum("n").alias("total"))
-    all_pages = pages.select(F.sum("pages")).scalar()
+    all_pages = per_label.select(F.sum("pages")).scalar()
     return model.join(totals, "label").select(
         "label",
         "byte",
@@ -102,8 +119,8 @@ def train(labelled: DataFrame) -> DataFrame:
 def predict(model: DataFrame, pages: DataFrame) -> DataFrame:
     """Most likely label per page, with its posterior probability as ``confidence``.
 
-    Every model label has a row for every high byte, so each non-zero byte of
-    a page meets every label in the join.  Pages without any high byte are
+    Every model label has a row for every high byte, so each byte a page
+    holds meets every label in the join.  Pages without any high byte are
     plain ASCII, which every charset decodes alike; they get the label with
     the highest prior, and its prior as confidence.
     """
@@ -131,9 +148,7 @@ def predict(model: DataFrame, pages: DataFrame) -> DataFrame:
         (F.lit(1.0) / normaliser).alias("confidence"),
     )
     top_prior = priors.select(F.max(F.struct("log_prior", "label")).alias("t"))
-    ascii_only = pages.select("source_file", "record_index").join(
-        counts.select("source_file", "record_index").distinct(), ["source_file", "record_index"], "left_anti"
-    ).select(
+    ascii_only = pages.where(F.size("bytes") == 0).select(
         "source_file",
         "record_index",
         top_prior.select("t.label").scalar().alias("charset"),
@@ -150,5 +165,6 @@ def fit(labelled: DataFrame) -> DataFrame:
 
 def guess_undeclared_charsets(extracted: DataFrame) -> DataFrame:
     """Train on cleanly decoding declared pages; label the undeclared ones."""
+    shared_work_dir(extracted.sparkSession)
     model = fit(labelled_pages(extracted))
     return predict(model, undeclared_pages(extracted))
