@@ -20,22 +20,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer partitions than cores over all cores.
 
     Extraction is CPU work per record; a small table stored as a single row
-    group would otherwise run in one task.  Large tables already scan in many
-    partitions and are returned unchanged, without a shuffle.
+    group would otherwise run in one task.  Rows are hash-partitioned on
+    ``keys`` (no pre-sort as a round-robin split needs, and copies of a record
+    land together).  Large tables already scan in many partitions and are
+    returned unchanged, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
 def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored archive records, spread over the cores when the scan is small."""
-    return spread(read_table(spark, tables_dir, "warc_records"))
+    return spread(read_table(spark, tables_dir, "warc_records"), "source_file", "record_index")
 
 
 def crawl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
