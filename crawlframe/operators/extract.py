@@ -27,14 +27,9 @@ from pyspark.sql import functions as F
 from crawlframe.functions import charset as cs
 from crawlframe.functions import dates, http, text, url
 
+# Reasons a record yields no page, in the order they are tested.
 REJECT_REASONS = ("read_error", "no_http", "bad_uri", "not_html", "bad_charset")
 
-# Columns of the contract-level outputs, in order.
-HTTP_COLUMNS = ("has_http", "status", "http_headers", "content_type", "http_date", "payload")
-PAGE_COLUMNS = (
-    "reject_reason", "key", "html", "protocol", "host", "path", "query", "fetched_at", "charset",
-)
-
 
 def _read_error(records: DataFrame) -> Column:
     """Records from an archive scan carry ``read_error``; stored rows compare lengths."""
@@ -50,6 +45,20 @@ def _complete(records: DataFrame) -> Column:
     return ~_read_error(records)
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    When a later filter is pushed below a projection, Catalyst replaces each
+    column it reads by that column's whole defining expression, so a
+    predicate on a value derived from the parsed HTTP head would parse the
+    head again, several times over.  Columns produced by a one-element
+    ``inline`` are the output of a generator and are never substituted that
+    way; each stage below is computed once and then read like a stored column.
+    """
+    fields = [column.alias(name) for name, column in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def http_message_split(records: DataFrame) -> DataFrame:
     """Split each record block into HTTP start line, headers and payload.
 
@@ -57,34 +66,30 @@ def http_message_split(records: DataFrame) -> DataFrame:
     ``http_date`` and ``payload``; all but ``has_http`` are null for a
     record without an HTTP message.  The ``block`` column is kept.
     """
-    return _split_stages(records).drop("_head_end", "_head")
-
-
-def _split_stages(records: DataFrame) -> DataFrame:
-    """The HTTP split as a few projections (each one is analysed only once)."""
     block = F.col("block")
     typed = http.is_http_block_type(F.col("block_type")) & block.isNotNull()
-    staged = records.withColumns({"_head_end": F.when(typed, http.head_end_position(block))})
-    staged = staged.withColumns({"_head": F.when(typed, http.http_head(block, F.col("_head_end")))})
+    staged = computed_once(records, {"_head_end": F.when(typed, http.head_end_position(block))})
+    staged = computed_once(staged, {"_head": F.when(typed, http.http_head(block, F.col("_head_end")))})
     line = http.start_line(F.col("_head"))
-    staged = staged.withColumns(
-        {"has_http": typed & F.coalesce(http.is_http_start_line(line), F.lit(False))}
-    )
-    has_http = F.col("has_http")
-    staged = staged.withColumns(
+    has_http = typed & F.coalesce(http.is_http_start_line(line), F.lit(False))
+    staged = computed_once(
+        staged,
         {
+            "has_http": has_http,
             "status": F.when(has_http, http.status_code(line)),
             "http_headers": F.when(has_http, http.header_list(F.col("_head"))),
             "payload": F.when(has_http, http.http_payload(block, F.col("_head_end"))),
-        }
+        },
     )
     headers = F.col("http_headers")
-    return staged.withColumns(
+    staged = computed_once(
+        staged,
         {
             "content_type": http.header_value(headers, "Content-Type"),
             "http_date": http.header_value(headers, "Date"),
-        }
+        },
     )
+    return staged.drop("_head_end", "_head")
 
 
 def extract_html(
@@ -100,6 +105,10 @@ def extract_html(
     ``protocol``, ``host``, ``path``, ``query``, ``fetched_at``, ``charset``)
     are null for rejected rows, whose ``reject_reason`` says why.
 
+    The tests that decide the reject reason are computed once per record
+    (see :func:`computed_once`); the page columns are plain projections, so a
+    query that never reads ``html`` never decodes a payload.
+
     ``stamp_pattern`` and ``tz`` choose the key's date stamp; the default is
     the project's historical month-less 12-hour stamp in UTC.  The session must
     have :func:`crawlframe.functions.charset.enable_jvm_charsets` applied.
@@ -108,36 +117,40 @@ def extract_html(
     df = http_message_split(df).drop("block")
     uri = F.col("target_uri")
     has_http = F.col("has_http")
-    df = df.withColumns(
+    df = computed_once(
+        df,
         {
             "uri_ok": url.uri_is_well_formed(uri),
             "html_type": has_http & F.coalesce(F.col("content_type").contains("text/html"), F.lit(False)),
             "declared_charset": F.when(has_http, cs.charset_detect(F.col("content_type"))),
-            "url_parts": url.url_parts(uri),
-            "http_fetched_at": F.when(has_http, dates.http_date_parse(F.col("http_date"))),
-        }
+        },
     )
-    stamp = dates.date_stamp(F.col("http_fetched_at"), stamp_pattern, tz)
     decodable = ~F.col("read_error") & has_http & F.col("uri_ok") & F.col("html_type")
-    df = df.withColumns(
+    df = computed_once(
+        df,
         {
             "decodable": decodable,
-            "any_key": F.when(
-                uri.isNotNull(), F.concat_ws("::", url.url_key_from_parts(uri, F.col("url_parts")), stamp)
-            ),
-        }
-    )
-    df = df.withColumns(
-        {"charset_ok": F.when(F.col("decodable"), cs.charset_is_supported(F.col("declared_charset")))}
+            "charset_ok": F.when(decodable, cs.charset_is_supported(F.col("declared_charset"))),
+        },
     )
     df = df.withColumns(
         {
-            "text": F.when(F.col("charset_ok"), cs.decode_with(F.col("payload"), F.col("declared_charset"))),
             "reject_reason": F.when(F.col("read_error"), F.lit("read_error"))
             .when(~has_http, F.lit("no_http"))
             .when(~F.col("uri_ok"), F.lit("bad_uri"))
             .when(~F.col("html_type"), F.lit("not_html"))
             .when(~F.col("charset_ok"), F.lit("bad_charset")),
+            "url_parts": url.url_parts(uri),
+            "http_fetched_at": F.when(has_http, dates.http_date_parse(F.col("http_date"))),
+        }
+    )
+    stamp = dates.date_stamp(F.col("http_fetched_at"), stamp_pattern, tz)
+    df = df.withColumns(
+        {
+            "any_key": F.when(
+                uri.isNotNull(), F.concat_ws("::", url.url_key_from_parts(uri, F.col("url_parts")), stamp)
+            ),
+            "text": F.when(F.col("charset_ok"), cs.decode_with(F.col("payload"), F.col("declared_charset"))),
         }
     )
     kept = F.col("reject_reason").isNull()

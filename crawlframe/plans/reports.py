@@ -149,7 +149,7 @@ def page_archive_upsert(spark: SparkSession, tables_dir: str, store: str | None
     return archive_store.read_archive(spark, root)
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names).
+# Expected results as SQL (DuckDB dialect, tables as views of the same names).
 
 DAMAGED_RECORDS_SQL = """
 SELECT DISTINCT source_file, record_index, record_id,

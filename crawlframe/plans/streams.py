@@ -89,7 +89,7 @@ def stream_ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ignored_files(crawl_files(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names).
+# Expected results as SQL (DuckDB dialect, tables as views of the same names).
 
 STREAM_IGNORED_FILES_SQL = """
 SELECT file_name,

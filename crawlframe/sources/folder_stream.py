@@ -1,0 +1,138 @@
+"""A streaming source listing every data file that appears under a folder.
+
+Spark's file sources never list names ending in ``._COPYING_`` (a Hadoop
+convention for files still being copied).  A scan that must see every
+archive, whatever its name, uses this source instead.  Hidden and marker
+files (names starting with ``.`` or ``_``) are still skipped.
+
+Each new file is appended, once, to a discovery log kept in a folder of the
+caller's choice (next to the query's checkpoint, on any filesystem Arrow
+can write): a sequence of small JSON segment files, each written under a
+temporary name and renamed into place.
+A stream offset is simply the number of logged files, so a micro-batch is a
+fixed range of the log and a restarted query replays exactly the files of
+its unfinished batch.  Each file of a batch is one input partition.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SOURCE_NAME = "archive_folder"
+SCHEMA = "path string, modificationTime timestamp, length bigint"
+
+
+class FilePartition(InputPartition):
+    def __init__(self, path: str, mtime_us: int, size: int):
+        self.path = path
+        self.mtime_us = mtime_us
+        self.size = size
+
+
+def read_log(log_dir: str) -> list[tuple[str, int, int]]:
+    """Every logged file as ``(path, mtime_us, size)`` in discovery order."""
+    from pyarrow import fs
+
+    from crawlframe.sources.warc import _filesystem
+
+    filesystem, root, _ = _filesystem(log_dir)
+    infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    names = sorted(i.path for i in infos if i.type == fs.FileType.File and i.path.endswith(".json"))
+    entries: list[tuple[str, int, int]] = []
+    for name in names:
+        with filesystem.open_input_stream(name) as handle:
+            segment = json.loads(handle.read().decode("utf-8"))
+        if segment["start"] != len(entries):
+            break
+        entries.extend(tuple(e) for e in segment["files"])
+    return entries
+
+
+def append_log(log_dir: str, start: int, files: list[tuple[str, int, int]]) -> None:
+    """Add a segment holding ``files`` as entries ``start ...``, written then renamed."""
+    from crawlframe.sources.warc import _filesystem
+
+    filesystem, root, _ = _filesystem(log_dir)
+    filesystem.create_dir(root, recursive=True)
+    staging = f"{root.rstrip('/')}/.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staging) as out:
+        out.write(json.dumps({"start": start, "files": [list(f) for f in files]}).encode("utf-8"))
+    filesystem.move(staging, f"{root.rstrip('/')}/{start:012d}.json")
+
+
+def list_files(path: str) -> list[tuple[str, int, int]]:
+    """Data files under ``path`` as ``(spark-style path, mtime_us, size)``, sorted."""
+    from pyarrow import fs
+
+    from crawlframe.sources.warc import _filesystem
+
+    filesystem, root, spark_path = _filesystem(path)
+    infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
+    out = []
+    for info in infos:
+        if info.type != fs.FileType.File:
+            continue
+        relative = info.path[len(root.rstrip("/")):].lstrip("/")
+        if any(part.startswith((".", "_")) for part in relative.split("/")):
+            continue
+        mtime = info.mtime.replace(tzinfo=info.mtime.tzinfo or dt.timezone.utc)
+        out.append((spark_path(info.path), int(mtime.timestamp() * 1_000_000), int(info.size)))
+    return sorted(out, key=lambda f: (f[1], f[0]))
+
+
+class FolderStreamReader(DataSourceStreamReader):
+    def __init__(self, path: str, log_dir: str):
+        self.path = path
+        self.log_dir = log_dir
+
+    def initialOffset(self) -> dict:
+        return {"files": 0}
+
+    def latestOffset(self) -> dict:
+        known = read_log(self.log_dir)
+        seen = {entry[0] for entry in known}
+        new = [f for f in list_files(self.path) if f[0] not in seen]
+        if new:
+            append_log(self.log_dir, len(known), new)
+        return {"files": len(known) + len(new)}
+
+    def partitions(self, start: dict, end: dict):
+        entries = read_log(self.log_dir)[start["files"]:end["files"]]
+        return [FilePartition(*entry) for entry in entries]
+
+    def read(self, partition: FilePartition):
+        stamp = dt.datetime.fromtimestamp(partition.mtime_us / 1_000_000, tz=dt.timezone.utc)
+        yield (partition.path, stamp, partition.size)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class ArchiveFolderSource(DataSource):
+    """Options: ``path`` (the watched folder) and ``discovery_log`` (a folder)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema) -> FolderStreamReader:
+        return FolderStreamReader(self.options["path"], self.options["discovery_log"])
+
+
+def watch_every_file(spark: SparkSession, input_path: str, discovery_log: str) -> DataFrame:
+    """Stream of every data file appearing under ``input_path``, whatever its name."""
+    spark.dataSource.register(ArchiveFolderSource)
+    return (
+        spark.readStream.format(SOURCE_NAME)
+        .option("path", input_path)
+        .option("discovery_log", discovery_log)
+        .load()
+    )

@@ -3,7 +3,7 @@
 import os
 
 from crawlframe.operators.extract import extract_html, kept_pages
-from crawlframe.plans.tables import spread, warc_records
+from crawlframe.plans.tables import read_table, spread
 from crawlframe.sources.warc import warc_scan
 
 from archives import sample_records, write
@@ -37,7 +37,8 @@ def test_archive_job_plan_has_no_shuffle(spark, scratch):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = warc_records(spark, os.path.join(data_dir, "sf0.001")).select("target_uri").where("target_uri is not null")
+    df = read_table(spark, os.path.join(data_dir, "sf0.001"), "warc_records")
+    df = df.select("target_uri").where("target_uri is not null")
     plan = plan_of(df)
     assert "ReadSchema: struct<target_uri:string>" in plan
     assert "PushedFilters: [IsNotNull(target_uri)]" in plan

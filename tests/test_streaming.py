@@ -128,3 +128,28 @@ def test_downstream_streams_over_admission_log(spark, scratch):
     assert dict(spark.read.parquet(counts_table).collect()) == {"kept": 2, "not_html": 1}
     rows = spark.read.parquet(firsts_table).collect()
     assert sorted((r.record_id[-4:-1], r.source_file) for r in rows) == [("001", "a.warc"), ("002", "a.warc")]
+
+
+def test_every_file_source_sees_in_flight_names_once(spark, scratch):
+    from crawlframe.sources.folder_stream import watch_every_file
+
+    watched, staging, table, log = (os.path.join(scratch, n) for n in ("in", "stage", "t", "log"))
+    os.makedirs(watched)
+    os.makedirs(staging)
+    t = dt.datetime(2016, 11, 1, 12, 0, tzinfo=UTC)
+
+    def run():
+        records = streams.archive_record_stream(watch_every_file(spark, watched, log))
+        q = streams.append_to_table(records.select("source_file", "record_index"), table,
+                                    os.path.join(scratch, "ckpt"), available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    arrive(watched, staging, "a.warc.gz._COPYING_", [archive(1), archive(2)], t)
+    run()
+    arrive(watched, staging, "_marker", [archive(3)], t)
+    arrive(watched, staging, "b.warc", [archive(4)], t)
+    run()
+    run()
+    got = Counter(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == Counter({("a.warc.gz._COPYING_", 0): 1, ("a.warc.gz._COPYING_", 1): 1, ("b.warc", 0): 1})
