@@ -20,9 +20,15 @@ import datetime as dt
 import json
 import uuid
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from crawlframe.sources import paths
+from crawlframe.sources.paths import arrow_filesystem
+
 SOURCE_NAME = "archive_folder"
 SCHEMA = "path string, modificationTime timestamp, length bigint"
 
@@ -38,9 +44,7 @@ def read_log(log_dir: str) -> list[tuple[str, int, int]]:
     """Every logged file as ``(path, mtime_us, size)`` in discovery order."""
     from pyarrow import fs
 
-    from crawlframe.sources.warc import _filesystem
-
-    filesystem, root, _ = _filesystem(log_dir)
+    filesystem, root, _ = arrow_filesystem(log_dir)
     infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     names = sorted(i.path for i in infos if i.type == fs.FileType.File and i.path.endswith(".json"))
     entries: list[tuple[str, int, int]] = []
@@ -55,9 +59,7 @@ def read_log(log_dir: str) -> list[tuple[str, int, int]]:
 
 def append_log(log_dir: str, start: int, files: list[tuple[str, int, int]]) -> None:
     """Add a segment holding ``files`` as entries ``start ...``, written then renamed."""
-    from crawlframe.sources.warc import _filesystem
-
-    filesystem, root, _ = _filesystem(log_dir)
+    filesystem, root, _ = arrow_filesystem(log_dir)
     filesystem.create_dir(root, recursive=True)
     staging = f"{root.rstrip('/')}/.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(staging) as out:
@@ -69,9 +71,7 @@ def list_files(path: str) -> list[tuple[str, int, int]]:
     """Data files under ``path`` as ``(spark-style path, mtime_us, size)``, sorted."""
     from pyarrow import fs
 
-    from crawlframe.sources.warc import _filesystem
-
-    filesystem, root, spark_path = _filesystem(path)
+    filesystem, root, spark_path = arrow_filesystem(path)
     infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
     out = []
     for info in infos:
@@ -127,6 +127,12 @@ class ArchiveFolderSource(DataSource):
         return FolderStreamReader(self.options["path"], self.options["discovery_log"])
 
 
+# The source runs in Python processes the JVM starts for planning, which do
+# not see files shipped to executors; both modules travel with the source.
+cloudpickle.register_pickle_by_value(paths)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def watch_every_file(spark: SparkSession, input_path: str, discovery_log: str) -> DataFrame:
     """Stream of every data file appearing under ``input_path``, whatever its name."""
     spark.dataSource.register(ArchiveFolderSource)

@@ -22,12 +22,13 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.sources.paths import arrow_filesystem, open_path
+
 RECORD_SCHEMA = (
     "source_file string, record_index bigint, record_id string, warc_type string, "
     "warc_date timestamp, target_uri string, ip_address string, block_type string, "
@@ -85,35 +86,6 @@ def file_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def _local_path(path: str) -> str | None:
-    """The local path of a ``file:`` path string, or None for other schemes."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" not in path:
-        return path
-    return None
-
-
-def open_path(path: str):
-    """Open a path as Spark lists it (``file:/...``, ``hdfs://host/...``) for reading.
-
-    Spark's listings hold raw Hadoop path strings, so names with spaces or
-    ``%`` are taken literally, never percent-decoded.
-    """
-    local = _local_path(path)
-    if local is not None:
-        return open(local, "rb")
-    from pyarrow import fs
-
-    scheme, rest = path.split("://", 1)
-    netloc, _, inner = rest.partition("/")
-    filesystem, located = fs.FileSystem.from_uri(f"{scheme}://{netloc}/{quote(inner)}")
-    return filesystem.open_input_stream(located)
-
-
 class _Reader:
     """Buffered reader over a byte stream with line and exact-length reads."""
 
@@ -293,20 +265,6 @@ def records_from_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 
-def _filesystem(path: str):
-    """Arrow filesystem, root path inside it and a function giving Spark-style paths."""
-    from pyarrow import fs
-
-    local = _local_path(path)
-    if local is not None:
-        return fs.LocalFileSystem(), local, lambda p: "file:" + p
-    parsed = urlparse(path)
-    filesystem, root = fs.FileSystem.from_uri(path)
-    if root.startswith("/"):
-        return filesystem, root, lambda p: f"{parsed.scheme}://{parsed.netloc}{p}"
-    return filesystem, root, lambda p: f"{parsed.scheme}://{p}"
-
-
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every data file under a folder: ``path``, ``modificationTime``, ``length``.
 
@@ -318,7 +276,7 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    filesystem, root, spark_path = _filesystem(path)
+    filesystem, root, spark_path = arrow_filesystem(path)
     infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=False))
     rows = []
     for info in infos:

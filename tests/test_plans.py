@@ -22,10 +22,13 @@ def test_extraction_over_stored_records_has_no_python_and_no_shuffle(spark, data
     assert "Reflect" not in plan
 
 
-def test_large_scans_are_not_spread(spark, data_dir):
+def test_only_small_scans_are_spread(spark, data_dir, monkeypatch):
+    import crawlframe.plans.tables as tables
+
     records = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warc_records.parquet"))
-    many = records.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
+    assert "Exchange" in plan_of(spread(records, "source_file", "record_index"))
+    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 0)
+    assert tables.spread(records, "source_file", "record_index") is records
 
 
 def test_archive_job_plan_has_no_shuffle(spark, scratch):
