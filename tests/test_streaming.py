@@ -112,7 +112,7 @@ def test_downstream_streams_over_admission_log(spark, scratch):
     )
     counts_table = os.path.join(scratch, "counts")
     firsts_table = os.path.join(scratch, "firsts")
-    counts = lambda: streams.replace_table(
+    counts = lambda: streams.write_changes(
         streams.outcome_counts(streams.page_stream(streams.admitted_files(spark, log))),
         counts_table, os.path.join(scratch, "c1"), available_now=True,
     )
@@ -125,7 +125,10 @@ def test_downstream_streams_over_admission_log(spark, scratch):
     arrive(watched, staging, "b.warc", [archive(1)], t)
     for start in (admit, counts, firsts):
         start().awaitTermination()
-    assert dict(spark.read.parquet(counts_table).collect()) == {"kept": 2, "not_html": 1}
+    assert dict(streams.read_changes(spark, counts_table, ["outcome"]).collect()) == {"kept": 2, "not_html": 1}
+    # The second micro-batch recorded only the group it changed.
+    changed = spark.read.parquet(counts_table).where("batch_id = 1").collect()
+    assert [(r.outcome, r.records) for r in changed] == [("kept", 2)]
     rows = spark.read.parquet(firsts_table).collect()
     assert sorted((r.record_id[-4:-1], r.source_file) for r in rows) == [("001", "a.warc"), ("002", "a.warc")]
 
