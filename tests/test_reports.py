@@ -6,7 +6,6 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from crawlframe.operators.extract import extract_html
 from crawlframe.plans import reports

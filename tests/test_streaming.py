@@ -4,7 +4,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.sinks.pages import read_text

@@ -1,6 +1,5 @@
 """Archive framing: plain, per-record gzip and whole-file gzip read alike."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
