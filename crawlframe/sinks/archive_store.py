@@ -16,7 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.pages import merge_into_archive
+from crawlframe.operators.pages import latest_page_per_url, merge_into_archive
 
 ARCHIVE_SCHEMA = "url string, page_key string, fetched_at timestamp, html string"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -86,3 +86,38 @@ def archive_column_names() -> list[str]:
 def as_archive(df: DataFrame) -> DataFrame:
     """Select the archive columns in order."""
     return df.select(*[F.col(c) for c in archive_column_names()])
+
+
+def changes_path(root: str) -> str:
+    return f"{root.rstrip('/')}/changes"
+
+
+def append_changes(extracted: DataFrame, root: str, batch_id: int) -> None:
+    """Record one micro-batch's newest page per URL as candidate archive rows.
+
+    Only the batch's own winners are written, into ``changes/batch_id=<n>``
+    (a replayed batch rewrites its own folder), so a micro-batch costs what it
+    brought, not the size of the archive.
+    """
+    winners = latest_page_per_url(extracted).select(
+        F.col("target_uri").alias("url"),
+        F.col("key").alias("page_key"),
+        F.col("warc_date").alias("fetched_at"),
+        "html",
+    )
+    winners.write.mode("overwrite").parquet(f"{changes_path(root)}/batch_id={batch_id}")
+
+
+def read_merged(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame:
+    """The archive after every recorded change: the greatest row per URL.
+
+    Rows compare by ``(fetched_at, page_key, html)`` with a missing fetch time
+    first, which is exactly the merge rule, so the result does not depend on
+    batch boundaries or order.  ``initial`` is the archive the changes apply to.
+    """
+    rows = initial.select(*archive_column_names()) if initial is not None else read_archive(spark, root)
+    if _fs(spark, changes_path(root))[0].exists(_fs(spark, changes_path(root))[1]):
+        changes = spark.read.parquet(changes_path(root)).select(*archive_column_names())
+        rows = rows.unionByName(changes)
+    best = rows.groupBy("url").agg(F.max(F.struct("fetched_at", "page_key", "html")).alias("b"))
+    return best.select("url", "b.page_key", "b.fetched_at", "b.html")

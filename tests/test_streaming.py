@@ -155,3 +155,20 @@ def test_every_file_source_sees_in_flight_names_once(spark, scratch):
     run()
     got = Counter(tuple(r) for r in spark.read.parquet(table).collect())
     assert got == Counter({("a.warc.gz._COPYING_", 0): 1, ("a.warc.gz._COPYING_", 1): 1, ("b.warc", 0): 1})
+
+
+def test_stream_job_honours_the_separator(spark, scratch):
+    watched, staging, out, ckpt = (os.path.join(scratch, n) for n in ("in", "stage", "out", "ckpt"))
+    os.makedirs(watched)
+    os.makedirs(staging)
+    t = dt.datetime(2016, 11, 1, 12, 0, tzinfo=UTC)
+    arrive(watched, staging, "one.warc", [archive(1)], t)
+    sep = "*_*_*_*_*_*_*_*_"
+    q = streams.stream_extract_job(
+        spark, watched, out, ckpt, sep=sep, since=SINCE, available_now=True,
+        arrival=streams.recorded_arrival({"one.warc": t}),
+    )
+    q.awaitTermination()
+    assert [tuple(r) for r in read_text(spark, out, sep).collect()] == [
+        ("http::example.com::/p1::null::20160715020709", "<p>page 1</p>")
+    ]
