@@ -48,8 +48,13 @@ SORTABLE_STAMP_PATTERN = "yyyyMMddHHmmss"
 
 
 def _lookup(mapping: dict[str, int], key: Column) -> Column:
-    """Map a lower-cased string column through a small literal dictionary."""
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])[key]
+    """Map a lower-cased string column through a small literal dictionary.
+
+    The map literal is written as one SQL expression (one gateway call rather
+    than one per entry); keys are plain ASCII words.
+    """
+    entries = ", ".join(f"'{k}', {v}" for k, v in mapping.items())
+    return F.expr(f"map({entries})")[key]
 
 
 def http_date_parse(value: Column) -> Column:
