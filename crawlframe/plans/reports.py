@@ -9,7 +9,6 @@ for what each computes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
 from crawlframe.operators import hosts, pages, redirects, reports

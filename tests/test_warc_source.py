@@ -2,7 +2,6 @@
 
 
 import pytest
-from pyspark.sql import functions as F
 
 from crawlframe.operators.extract import extract_html, kept_pages
 from crawlframe.sources.warc import warc_scan
