@@ -55,14 +55,17 @@ def http_payload(block: Column, head_end: Column) -> Column:
 
 
 def start_line(head: Column) -> Column:
+    """The first line of an HTTP head."""
     return F.substring_index(head, LINE_END, 1)
 
 
 def is_http_start_line(line: Column) -> Column:
+    """True for an HTTP status line or request line."""
     return line.rlike(STATUS_LINE) | line.rlike(REQUEST_LINE)
 
 
 def status_code(line: Column) -> Column:
+    """The status code of a status line, else null."""
     return F.when(line.rlike(STATUS_LINE), F.regexp_extract(line, STATUS_LINE, 1).cast("int"))
 
 

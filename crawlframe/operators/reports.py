@@ -26,6 +26,7 @@ def _html_chars() -> F.Column:
 
 
 def outcome() -> F.Column:
+    """The reject reason, or ``kept``."""
     return F.coalesce(F.col("reject_reason"), F.lit("kept"))
 
 
@@ -113,6 +114,7 @@ def charset_usage(extracted: DataFrame) -> DataFrame:
 
 
 def lower_host() -> F.Column:
+    """The URL host, lower-cased."""
     return F.lower(F.col("host"))
 
 

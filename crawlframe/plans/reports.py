@@ -22,42 +22,52 @@ def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions per archive file and outcome (``kept`` or the reject reason)."""
     return reports.reject_reason_counts(_extracted(spark, tables_dir))
 
 
 def archive_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed archive file: records, responses, pages, HTML, damage, capture range."""
     return reports.archive_file_report(_extracted(spark, tables_dir), crawl_files(spark, tables_dir))
 
 
 def content_type_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTTP positions per exact ``Content-Type`` value (null is one value)."""
     return reports.content_type_census(_extracted(spark, tables_dir))
 
 
 def http_status_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions per HTTP status, with how many pass the HTML filter and are kept."""
     return reports.http_status_census(_extracted(spark, tables_dir))
 
 
 def charset_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared charset: records reaching decoding, pages, failures, replacements."""
     return reports.charset_usage(_extracted(spark, tables_dir))
 
 
 def pages_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, distinct URLs and HTML characters per lower-cased host."""
     return reports.pages_per_host(_extracted(spark, tables_dir))
 
 
 def top_hosts_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hosts with the most extracted HTML, ranked 1..limit."""
     return reports.top_hosts_by_bytes(_extracted(spark, tables_dir))
 
 
 def largest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest extracted pages by HTML characters, ranked 1..limit."""
     return reports.largest_pages(_extracted(spark, tables_dir))
 
 
 def daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages and distinct URLs per UTC day of the HTTP fetch time."""
     return reports.daily_fetch_counts(_extracted(spark, tables_dir))
 
 
 def page_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys held by two or more kept pages, with what differs between them."""
     return reports.page_key_collisions(_extracted(spark, tables_dir))
 
 
@@ -68,59 +78,73 @@ def sortable_page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unstamped_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pages without a date stamp, and whether the header was absent or unreadable."""
     return reports.unstamped_pages(_extracted(spark, tables_dir))
 
 
 def fetch_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses whose HTTP ``Date`` is more than ``max_skew_seconds`` off the capture time."""
     return reports.fetch_clock_skew(_extracted(spark, tables_dir))
 
 
 def replacement_char_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pages whose HTML holds U+FFFD, with how many."""
     return reports.replacement_char_pages(_extracted(spark, tables_dir))
 
 
 def encoded_payload_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pages stored chunked or compressed, which extraction passes on undecoded."""
     return reports.encoded_payload_pages(_extracted(spark, tables_dir))
 
 
 def damaged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records cut short by a damaged file or marked truncated by the crawler."""
     return reports.damaged_records(warc_records(spark, tables_dir))
 
 
 def repeated_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record IDs stored at two or more positions, and whether the copies agree."""
     return reports.repeated_record_ids(warc_records(spark, tables_dir))
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored position per record ID: whole copies first, then finished files,"""
     return reports.dedupe_records(warc_records(spark, tables_dir))
 
 
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest kept response page of each target URI."""
     return pages.latest_page_per_url(_extracted(spark, tables_dir))
 
 
 def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give each revisit record the HTML of the response it refers to."""
     return pages.revisit_resolution(_extracted(spark, tables_dir))
 
 
 def archive_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest kept response page of each target URI."""
     latest = pages.latest_page_per_url(_extracted(spark, tables_dir))
     return pages.archive_diff(latest, page_archive(spark, tables_dir))
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct target URIs per lower-cased host (null host is one group)."""
     return hosts.approx_distinct_urls_per_host(_extracted(spark, tables_dir))
 
 
 def approx_page_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact page count and approximate 50/90/99th percentile HTML length per host."""
     return hosts.approx_page_size_quantiles(_extracted(spark, tables_dir))
 
 
 def approx_heavy_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts holding at least ``share`` of all kept pages with a host."""
     return hosts.approx_heavy_hosts(_extracted(spark, tables_dir))
 
 
 def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final target and hop count of every redirecting URI, cycles detected."""
     shared_work_dir(spark)
     edges = redirects.redirect_edges(_extracted(spark, tables_dir))
     return redirects.redirect_chains(edges)

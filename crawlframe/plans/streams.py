@@ -74,18 +74,22 @@ def ignored_files(files: DataFrame, since: str = CRAWL_SINCE,
 
 
 def stream_skip_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded arrivals, as a stream, without in-flight copies."""
     return run_stream(spark, skip_in_flight(crawl_file_stream(spark, tables_dir)))
 
 
 def stream_new_files_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded arrivals, as a stream, modified at or after the first start."""
     return run_stream(spark, new_files_only(crawl_file_stream(spark, tables_dir)))
 
 
 def stream_late_file_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded arrivals, as a stream, that showed up within the horizon, with their delay."""
     return run_stream(spark, late_file_horizon(crawl_file_stream(spark, tables_dir)))
 
 
 def stream_ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded arrival with the admission outcome of the streaming job."""
     return ignored_files(crawl_files(spark, tables_dir))
 
 

@@ -48,8 +48,10 @@ def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded listing of archive files as they landed."""
     return read_table(spark, tables_dir, "crawl_files")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored page archive, one row per URL."""
     return read_table(spark, tables_dir, "page_archive")

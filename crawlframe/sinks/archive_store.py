@@ -42,6 +42,7 @@ def current_version(spark: SparkSession, root: str) -> int:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one archive version."""
     return f"{root.rstrip('/')}/v={version:08d}"
 
 
@@ -80,6 +81,7 @@ def merge_pages(
 
 
 def archive_column_names() -> list[str]:
+    """The archive columns in order."""
     return [c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")]
 
 
@@ -89,6 +91,7 @@ def as_archive(df: DataFrame) -> DataFrame:
 
 
 def changes_path(root: str) -> str:
+    """Folder of the per-batch archive changes."""
     return f"{root.rstrip('/')}/changes"
 
 

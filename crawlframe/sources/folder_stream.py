@@ -34,6 +34,8 @@ SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 
 class FilePartition(InputPartition):
+    """One discovered file: its path, modification time (microseconds) and size."""
+
     def __init__(self, path: str, mtime_us: int, size: int):
         self.path = path
         self.mtime_us = mtime_us
@@ -86,6 +88,8 @@ def list_files(path: str) -> list[tuple[str, int, int]]:
 
 
 class FolderStreamReader(DataSourceStreamReader):
+    """Offsets count logged files; a micro-batch reads its range of the log."""
+
     def __init__(self, path: str, log_dir: str):
         self.path = path
         self.log_dir = log_dir

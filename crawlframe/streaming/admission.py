@@ -33,6 +33,7 @@ def delay_seconds(arrived_at: Column, modified_at: Column) -> Column:
 
 
 def is_in_flight(name: Column, marker: str = IN_FLIGHT_MARKER) -> Column:
+    """True for names holding the in-flight marker (case-sensitive)."""
     return name.contains(marker)
 
 
