@@ -5,7 +5,7 @@ normalised.  Every language is described by a few centroids, found by
 spherical k-means among its own training texts, so that prose, lists and
 headlines of one language need not share one average.  A text gets the
 language of the centroid with the highest cosine; it is flagged as rejected
-when it lies farther from that centroid than the centroid's own texts do.
+when it lies farther from that centroid than texts of the language do.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 # Training looks at about this many texts of each language at most.
 TRAINING_TEXTS = 400
-# A text is rejected when its distance exceeds the farthest training text's by this factor.
-REJECTION_FACTOR = 1.1
+# A text is rejected when its distance exceeds that of its language's farthest training text by this factor.
+REJECTION_FACTOR = 1.25
 PIECE_CHARS = 1 << 20
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -77,8 +77,8 @@ class LanguageModel:
         return names, np.where(blank, 0.0, cosine), blank | (1 - cosine > self.radii[best] * REJECTION_FACTOR)
 
 
-def _cluster(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from well-spread seeds; centroids and the distance of each one's farthest member."""
+def _cluster(vectors: np.ndarray, count: int) -> tuple[np.ndarray, float]:
+    """Spherical k-means from well-spread seeds; centroids and how far members lie from theirs at most."""
     seeds = [0]
     while len(seeds) < min(count, len(vectors)):
         seeds.append(int((vectors @ vectors[seeds].T).max(axis=1).argmin()))
@@ -87,10 +87,7 @@ def _cluster(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         member = (vectors @ centroids.T).argmax(axis=1)
         used = [k for k in range(len(centroids)) if (member == k).any()]
         centroids = _unit(np.stack([vectors[member == k].mean(axis=0) for k in used]))
-    cosines = vectors @ centroids.T
-    member = cosines.argmax(axis=1)
-    radii = [1 - cosines[member == k, k].min(initial=1) for k in range(len(centroids))]
-    return centroids, np.array(radii)
+    return centroids, float(1 - (vectors @ centroids.T).max(axis=1).min())
 
 
 def fit_language_model(
@@ -132,8 +129,8 @@ def fit_language_model(
         counts = counts[counts.any(axis=1)]
         if not len(counts):
             return pd.DataFrame({"lang": [], "centroid": [], "radius": []})
-        found, radii = _cluster(_unit(np.log1p(counts) * idf), CENTROIDS)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "radius": radii})
+        found, radius = _cluster(_unit(np.log1p(counts) * idf), CENTROIDS)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "radius": radius})
 
     learned = vectors.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, radius double").orderBy("lang", "centroid").collect()
     if not learned:
