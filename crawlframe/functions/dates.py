@@ -11,6 +11,8 @@ fields in seconds, all inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -108,13 +110,37 @@ def utc_wall_clock(ts: Column) -> Column:
     return epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
 
 
+def _stamp_fields(wall: Column) -> dict[str, Column]:
+    """The fields a stamp pattern can name, by letter."""
+    return {
+        "y": F.year(wall),
+        "M": F.month(wall),
+        "d": F.day(wall),
+        "H": F.hour(wall),
+        "h": (F.hour(wall) + 11) % 12 + 1,
+        "m": F.minute(wall),
+        "s": F.second(wall),
+    }
+
+
 def date_stamp(ts: Column, pattern: str = DEFAULT_STAMP_PATTERN, tz: str = "UTC") -> Column:
     """Format a timestamp with ``pattern`` on the wall clock of zone ``tz``.
 
-    The result depends only on the instant and ``tz``, never on the session
-    time zone.
+    A pattern holds runs of ``y M d H h m s``, each filled up with zeros to the
+    run's length, and other characters as they are.  The result depends only
+    on the instant and ``tz``, never on the session time zone.
     """
     wall = utc_wall_clock(ts)
     if tz.upper() not in ("UTC", "GMT", "Z"):
         wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
-    return F.date_format(wall, pattern)
+    fields = _stamp_fields(wall)
+    parts = []
+    for run in re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", pattern):
+        letter, more, text = run
+        if text:
+            parts.append(F.lit(text))
+        elif letter in fields:
+            parts.append(F.lpad(fields[letter].cast("string"), 1 + len(more), "0"))
+        else:
+            raise ValueError(f"unknown letter {letter!r} in stamp pattern {pattern!r}")
+    return F.concat(*parts)

@@ -22,8 +22,6 @@ HEAD_PROBE_BYTES = 1 << 16
 STATUS_LINE = r"^HTTP/[0-9]\.[0-9] ([0-9]{3})"
 REQUEST_LINE = r"^[!#$%&'*+.^_`|~0-9A-Za-z-]+ [^ ]+ HTTP/[0-9]\.[0-9]\z"
 
-_BIG = 1 << 30
-
 
 def is_http_block_type(block_type: Column) -> Column:
     """True when the record's own content type names an HTTP message."""
@@ -49,7 +47,7 @@ def http_head(block: Column, head_end: Column) -> Column:
 
 def http_payload(block: Column, head_end: Column) -> Column:
     """Every byte after the head, exactly as stored; empty when there is no head end."""
-    return F.when(head_end > 0, F.substring(block, head_end + 4, _BIG)).otherwise(
+    return F.when(head_end > 0, F.substr(block, head_end + 4)).otherwise(
         F.unhex(F.lit(""))
     )
 
@@ -81,7 +79,7 @@ def header_list(head: Column) -> Column:
         kept,
         lambda line: F.struct(
             F.substring_index(line, ":", 1).alias("name"),
-            F.trim(F.substring(line, F.instr(line, ":") + 1, _BIG), F.lit(" \t")).alias("value"),
+            F.trim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t")).alias("value"),
         ),
     )
 

@@ -57,7 +57,7 @@ def url_parts(uri: Column) -> Column:
         F.when(ok, F.lower(group(1))).alias("protocol"),
         F.when(ok, group(2)).alias("host"),
         F.when(ok, group(3)).alias("path"),
-        F.when(ok & query_group.startswith("?"), F.substring(query_group, 2, 1 << 30)).alias(
+        F.when(ok & query_group.startswith("?"), F.substr(query_group, F.lit(2))).alias(
             "query"
         ),
     )

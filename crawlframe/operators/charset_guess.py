@@ -30,9 +30,6 @@ HIGH_BYTES = 128
 # Additive (Laplace) smoothing of the per-label byte distributions.
 SMOOTHING = 1.0
 
-# Labels seen on fewer pages than this are not learned.
-MIN_PAGES_PER_LABEL = 3
-
 # Broadcast the model only up to this many (label, byte) rows.
 MAX_BROADCAST_MODEL_ROWS = 200_000
 
@@ -84,20 +81,22 @@ def _byte_counts(pages: DataFrame, *keys: str) -> DataFrame:
 _PAGE = "page"
 
 
-def train(labelled: DataFrame) -> DataFrame:
+def train(labelled: DataFrame, min_pages: int = 3) -> DataFrame:
     """Model rows ``label, byte, log_p, log_prior`` (one per label and high byte).
 
     The labelled pages are read once: each page's high bytes plus one page
     marker are counted per label in a single partial aggregation, and that
     small (labels x 129) table is materialised before the model is derived.
     Declared names are made canonical on that small table, not per page.
+    Labels on fewer than ``min_pages`` pages are not learned: their byte
+    counts say little; 1 learns them all.
     """
     items = F.explode(F.concat(F.col("bytes"), F.array(F.lit(_PAGE)))).alias("item")
     raw = labelled.select("declared", items).groupBy("declared", "item").agg(F.count(F.lit(1)).alias("n"))
     stats = _canonical_labels(raw).groupBy("label", "item").agg(F.sum("n").alias("n"))
     stats = stats.where(F.col("label").isNotNull()).checkpoint(eager=True)
     per_label = stats.where(F.col("item") == _PAGE).select("label", F.col("n").alias("pages")).where(
-        F.col("pages") >= MIN_PAGES_PER_LABEL
+        F.col("pages") >= min_pages
     )
     counts = stats.where(F.col("item") != _PAGE).select(
         "label", (F.conv("item", 16, 10).cast("int") - F.lit(0x80)).alias("byte"), "n"

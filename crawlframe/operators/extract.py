@@ -14,9 +14,10 @@ steps and their order of rejection:
 Status code, record type and duplicate keys never reject a record.
 
 The operators return wide frames (every input column except the block, plus
-all intermediate values) so that analysis queries can pick what they need;
-Catalyst prunes whatever a query does not select, so unused steps such as
-decoding are never computed.
+all intermediate values) so that analysis queries can pick what they need.
+Page columns are plain projections, which Catalyst prunes, so a query that
+does not read them never cuts or decodes a payload; the few values that
+decide a record's fate are always computed.
 """
 
 from __future__ import annotations
@@ -59,12 +60,11 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def http_message_split(records: DataFrame) -> DataFrame:
-    """Split each record block into HTTP start line, headers and payload.
+def http_start(records: DataFrame) -> DataFrame:
+    """Add ``has_http`` and ``status``, and the head that they are read from.
 
-    Adds ``has_http``, ``status``, ``http_headers``, ``content_type``,
-    ``http_date`` and ``payload``; all but ``has_http`` are null for a
-    record without an HTTP message.  The ``block`` column is kept.
+    The helper columns ``_head`` and ``_head_end`` are for
+    :func:`http_message_split`; nothing here touches headers or payload.
     """
     block = F.col("block")
     typed = http.is_http_block_type(F.col("block_type")) & block.isNotNull()
@@ -72,15 +72,21 @@ def http_message_split(records: DataFrame) -> DataFrame:
     staged = computed_once(staged, {"_head": F.when(typed, http.http_head(block, F.col("_head_end")))})
     line = http.start_line(F.col("_head"))
     has_http = typed & F.coalesce(http.is_http_start_line(line), F.lit(False))
-    staged = computed_once(
-        staged,
-        {
-            "has_http": has_http,
-            "status": F.when(has_http, http.status_code(line)),
-            "http_headers": F.when(has_http, http.header_list(F.col("_head"))),
-            "payload": F.when(has_http, http.http_payload(block, F.col("_head_end"))),
-        },
-    )
+    return computed_once(staged, {"has_http": has_http, "status": F.when(has_http, http.status_code(line))})
+
+
+def http_message_split(records: DataFrame) -> DataFrame:
+    """Split each record block into HTTP start line, headers and payload.
+
+    Adds ``has_http``, ``status``, ``http_headers``, ``content_type``,
+    ``http_date`` and ``payload``; all but ``has_http`` are null for a
+    record without an HTTP message.  The ``block`` column is kept.  The
+    payload is a plain projection: a query that does not read it never
+    copies it.
+    """
+    staged = http_start(records)
+    has_http = F.col("has_http")
+    staged = computed_once(staged, {"http_headers": F.when(has_http, http.header_list(F.col("_head")))})
     headers = F.col("http_headers")
     staged = computed_once(
         staged,
@@ -89,7 +95,8 @@ def http_message_split(records: DataFrame) -> DataFrame:
             "http_date": http.header_value(headers, "Date"),
         },
     )
-    return staged.drop("_head_end", "_head")
+    payload = F.when(has_http, http.http_payload(F.col("block"), F.col("_head_end")))
+    return staged.withColumn("payload", payload).drop("_head_end", "_head")
 
 
 def extract_html(

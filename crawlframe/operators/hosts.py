@@ -17,9 +17,9 @@ def _kept() -> F.Column:
     return F.col("reject_reason").isNull()
 
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps the
-# estimate well within 5% of the true count.
-DISTINCT_RSD = 0.01
+# Sketches of up to 2^14 registers estimate within about 1%; a host with few
+# URLs keeps a short list instead.
+SKETCH_LOG_SIZE = 14
 
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -31,7 +31,7 @@ def approx_distinct_urls_per_host(extracted: DataFrame) -> DataFrame:
     """Estimated distinct target URIs per lower-cased host (null host is one group)."""
     pages = extracted.where(_kept()).select(F.lower("host").alias("host"), "target_uri")
     return pages.groupBy("host").agg(
-        F.approx_count_distinct("target_uri", DISTINCT_RSD).cast("double").alias("urls_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("target_uri", SKETCH_LOG_SIZE)).cast("double").alias("urls_estimate")
     )
 
 
@@ -58,6 +58,7 @@ def approx_heavy_hosts(extracted: DataFrame, share: float = 0.01) -> DataFrame:
     """
     pos = positions(extracted.where(_kept() & F.col("host").isNotNull()), F.lower("host").alias("host"))
     counts = pos.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counts = counts.checkpoint(eager=True)  # read twice: for the total and for the hosts
     total = counts.select(F.sum("pages")).scalar()
     return counts.where(F.col("pages") >= F.lit(share) * total).select(
         "host", F.col("pages").cast("double").alias("pages_estimate")

@@ -46,8 +46,9 @@ def revisit_resolution(extracted: DataFrame) -> DataFrame:
     responses = extracted.where(F.col("warc_type") == "response").join(
         referenced, "record_id", "left_semi"
     )
-    candidates = positions(
-        responses,
+    candidates = responses.select(
+        "source_file",
+        "record_index",
         "record_id",
         (~F.coalesce(F.col("complete"), F.lit(False))).alias("incomplete"),
         _kept().alias("kept"),
@@ -58,9 +59,9 @@ def revisit_resolution(extracted: DataFrame) -> DataFrame:
             F.struct("kept", "html"), F.struct("incomplete", "source_file", "record_index")
         ).alias("orig")
     )
-    joined = revisits.join(
-        originals, revisits.refers_to == originals.record_id, "left"
-    )
+    # Revisits that name no record get keys of their own, so that they share no task.
+    named = F.coalesce(revisits.refers_to, F.concat(F.lit("\0"), revisits.record_index))
+    joined = revisits.join(originals, named == originals.record_id, "left")
     resolved = F.coalesce(F.col("orig.kept"), F.lit(False))
     return joined.select(
         "source_file",

@@ -42,7 +42,7 @@ def redirect_edges(extracted: DataFrame) -> DataFrame:
     uri = F.col("target_uri")
     location = http.header_value(F.col("http_headers"), "Location")
     after_scheme = F.instr(uri, "://")
-    rest = F.substring(uri, after_scheme + 3, 1 << 30)
+    rest = F.substr(uri, after_scheme + 3)
     slash = F.instr(rest, "/")
     origin = F.when(
         (after_scheme > 0) & (slash > 0), F.substring(uri, 1, after_scheme + 1 + slash)
@@ -93,7 +93,9 @@ def _resolve(edges: DataFrame) -> DataFrame:
             F.col("node").alias("l_node"), F.col("final").alias("l_final"),
             F.col("ptr").alias("l_ptr"), F.col("hops").alias("l_hops"),
         )
-        step = state.join(look, state.ptr == look.l_node, "left")
+        # Finished nodes have no pointer; a key of their own spreads them over the tasks.
+        ahead = F.coalesce(state.ptr, F.concat(F.lit("\0"), state.node))
+        step = state.join(look, ahead == look.l_node, "left")
         newly = F.col("final").isNull() & F.col("l_final").isNotNull()
         step = step.select(
             "node",

@@ -52,8 +52,3 @@ def export_gzip_text(
 def export_text_documented_separator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text export with the separator the project documented instead of a tab."""
     return export_gzip_text(spark, tables_dir, sep=DOCUMENTED_SEPARATOR)
-
-
-def export_sequencefile_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SequenceFile export with gzip-compressed blocks."""
-    return export_sequencefile(spark, tables_dir, codec="gzip")

@@ -90,8 +90,3 @@ def batch_extract_with_rejects(
 def read_record_table(spark: SparkSession, records_path: str) -> DataFrame:
     """The record table of :func:`batch_extract_with_rejects`."""
     return spark.read.parquet(records_path)
-
-
-def read_quarantine(spark: SparkSession, records_path: str) -> DataFrame:
-    """Rejected records with their reasons."""
-    return read_record_table(spark, records_path).where(F.col("outcome") != "kept")

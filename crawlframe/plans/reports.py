@@ -150,11 +150,6 @@ def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redirects.redirect_chains(edges)
 
 
-def page_archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored page archive with this crawl's newest pages merged in."""
-    return pages.merge_into_archive(page_archive(spark, tables_dir), _extracted(spark, tables_dir))
-
-
 def page_archive_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge this crawl into a versioned page archive seeded from ``page_archive``.
 

@@ -31,11 +31,8 @@ CRAWL_SINCE = "2016-10-01T00:00:00Z"
 def crawl_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``crawl_files`` table as a stream of file arrivals."""
     schema = crawl_files(spark, tables_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "crawl_files.parquet")
-        .parquet(tables_dir)
-    )
+    # The pattern lets the table be a folder or a single file.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/crawl_files.parque[t]")
 
 
 def run_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:

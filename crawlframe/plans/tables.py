@@ -20,31 +20,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-# A scan smaller than this per core is spread over all cores.
-SPREAD_BYTES_PER_CORE = 128 << 20
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small scan over all cores.
-
-    Extraction is CPU work per record; a small table stored as one Parquet
-    row group would otherwise be read and extracted by a single task.  When
-    the scan's size estimate (file sizes, known without reading any data) is
-    below ``SPREAD_BYTES_PER_CORE`` per core, rows are hash-partitioned on
-    ``keys`` (no pre-sort as a round-robin split needs, and copies of a record
-    land together).  Larger tables already scan in many partitions and are
-    returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_BYTES_PER_CORE * cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored archive records, spread over the cores when the scan is small."""
-    return spread(read_table(spark, tables_dir, "warc_records"), "source_file", "record_index")
+    """The stored archive records."""
+    return read_table(spark, tables_dir, "warc_records")
 
 
 def crawl_files(spark: SparkSession, tables_dir: str) -> DataFrame:

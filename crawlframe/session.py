@@ -17,8 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Arrow batches of whole archive records: cap them by bytes, not rows.
+    # Arrow batches hold whole archive records or page texts, so keep them short.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Streams that keep every record ID or host window hold their state on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -31,7 +33,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -41,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
     once per Spark context and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
@@ -54,7 +56,7 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def build_session(app_name: str = "crawlframe", master: str | None = None) -> SparkSession:
@@ -75,13 +77,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    created and registered as the checkpoint folder.
+    Only a local session may leave both unset: it gets a fresh folder, while a
+    cluster's executors could not see one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="crawlframe-")
         spark.sparkContext.setCheckpointDir(configured)
     else:

@@ -85,11 +85,6 @@ def archive_column_names() -> list[str]:
     return [c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")]
 
 
-def as_archive(df: DataFrame) -> DataFrame:
-    """Select the archive columns in order."""
-    return df.select(*[F.col(c) for c in archive_column_names()])
-
-
 def changes_path(root: str) -> str:
     """Folder of the per-batch archive changes."""
     return f"{root.rstrip('/')}/changes"
@@ -124,3 +119,15 @@ def read_merged(spark: SparkSession, root: str, initial: DataFrame | None = None
         rows = rows.unionByName(changes)
     best = rows.groupBy("url").agg(F.max(F.struct("fetched_at", "page_key", "html")).alias("b"))
     return best.select("url", "b.page_key", "b.fetched_at", "b.html")
+
+
+def fold_changes(spark: SparkSession, root: str, initial: DataFrame | None = None) -> int:
+    """Write the archive with all recorded changes as its next version; returns the version.
+
+    Afterwards :func:`read_archive` shows the streamed pages, too.  Folding a
+    change twice gives the same archive, so streams may go on meanwhile.
+    """
+    version = current_version(spark, root)
+    rows = read_merged(spark, root, initial if version == 0 else None)
+    rows.write.mode("errorifexists").parquet(version_path(root, version + 1))
+    return version + 1

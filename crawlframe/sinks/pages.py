@@ -35,6 +35,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+
+
 def require_new_output(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output folder already exists."""
     if path_exists(spark, path):
@@ -93,7 +100,7 @@ def split_lines(lines: DataFrame, sep: str = DEFAULT_SEPARATOR) -> DataFrame:
     at = F.instr(value, sep)
     return lines.select(
         F.when(at > 0, F.substring(value, 1, at - 1)).otherwise(value).alias("key"),
-        F.when(at > 0, F.substring(value, at + len(sep), 1 << 30)).alias("html"),
+        F.when(at > 0, F.substr(value, at + len(sep))).alias("html"),
     )
 
 

@@ -1,7 +1,7 @@
 """Web archive (WARC, ISO 28500) files as a table of records.
 
-The folder is listed with Spark's ``binaryFile`` source selecting only the
-path, so file contents never pass through the JVM's 2 GiB binary limit.  Each
+Only file names are listed, so file contents never pass through the JVM's
+2 GiB binary limit.  Each
 task then opens its files itself and frames records by their declared
 ``Content-Length`` (never by searching for ``WARC/``), streaming through the
 file so that memory stays bounded by one record plus one Arrow batch.
@@ -18,8 +18,6 @@ it are unaffected and nothing after it is read.
 from __future__ import annotations
 
 import datetime as dt
-import gzip
-import io
 import zlib
 from collections.abc import Iterator
 
@@ -60,6 +58,7 @@ HEADER_COLUMNS = {
 BATCH_BYTES = 16 << 20
 BATCH_ROWS = 512
 _READ_CHUNK = 1 << 20
+GZIP_MAGIC = b"\x1f\x8b"
 
 _ARROW_SCHEMA = pa.schema(
     [
@@ -86,14 +85,75 @@ def file_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+class _Gunzip:
+    """The bytes of a gzip file of one or more members, as far as they are whole.
+
+    A cut or damaged stream ends early with ``damaged`` set, and everything
+    before the damage is returned.  What follows the last member without being
+    one is ignored.  Errors of the file system are not caught.
+    """
+
+    def __init__(self, head: bytes, handle):
+        self.handle = handle
+        self.source = head
+        self.member = zlib.decompressobj(31)
+        self.started = False
+        self.damaged = False
+        self.ended = False
+
+    def read(self, size: int) -> bytes:
+        while not self.ended:
+            source = self.source or self.handle.read(_READ_CHUNK)
+            self.source = b""
+            if self.member.eof:
+                if len(source) == 1:
+                    source += self.handle.read(_READ_CHUNK)
+                if source[:2] != GZIP_MAGIC:
+                    self.ended = True
+                    break
+                self.member, self.started = zlib.decompressobj(31), False
+            elif not source:
+                # A member without any output held the start of a record that is lost.
+                self.ended, self.damaged = True, not self.started
+                break
+            out = self._decompress(source, size)
+            if out:
+                self.started = True
+                return out
+        return b""
+
+    def _decompress(self, source: bytes, size: int) -> bytes:
+        before = self.member.copy()
+        try:
+            out = self.member.decompress(source, size)
+        except zlib.error:
+            # Go over the piece again byte by byte, up to the damage.
+            self.ended = self.damaged = True
+            parts = []
+            try:
+                for i in range(len(source)):
+                    parts.append(before.decompress(source[i : i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts)
+        self.source = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
+        return out
+
+
 class _Reader:
-    """Buffered reader over a byte stream with line and exact-length reads."""
+    """Buffered reader over an archive file with line and exact-length reads."""
 
-    def __init__(self, raw):
-        self.raw = raw
-        self.buf = bytearray()
+    def __init__(self, handle):
+        head = handle.read(2)
+        self.raw = _Gunzip(head, handle) if head == GZIP_MAGIC else handle
+        self.buf = bytearray() if head == GZIP_MAGIC else bytearray(head)
         self.eof = False
 
+    @property
+    def damaged(self) -> bool:
+        """Whether the file ended early for its compression."""
+        return getattr(self.raw, "damaged", False)
+
     def _fill(self) -> bool:
         if self.eof:
             return False
@@ -124,37 +184,6 @@ class _Reader:
         return out
 
 
-def _decompressed(handle):
-    """The file's bytes, gunzipped when it starts with the gzip magic number."""
-    head = handle.read(2)
-    rest = io.BufferedReader(_Prefixed(head, handle), buffer_size=_READ_CHUNK)
-    if head == b"\x1f\x8b":
-        return gzip.GzipFile(fileobj=rest, mode="rb")
-    return rest
-
-
-class _Prefixed(io.RawIOBase):
-    """A raw stream that first returns some already-read bytes."""
-
-    def __init__(self, prefix: bytes, handle):
-        self.prefix = prefix
-        self.handle = handle
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, b) -> int:
-        if self.prefix:
-            n = min(len(b), len(self.prefix))
-            b[:n] = self.prefix[:n]
-            self.prefix = self.prefix[n:]
-            return n
-        data = self.handle.read(len(b))
-        n = len(data)
-        b[:n] = data
-        return n
-
-
 def _parse_date(value: str | None) -> dt.datetime | None:
     if not value:
         return None
@@ -183,55 +212,42 @@ def _header_value(raw: bytes) -> str:
 
 
 def read_records(path: str) -> Iterator[dict]:
-    """Yield the records of one archive file as dicts of the record columns."""
+    """Yield the records of one archive file as dicts of the record columns.
+
+    A record that the end of the file or damaged compression cuts short gives
+    one row with ``read_error``, and nothing after it is read.  A failing read
+    raises, so that Spark tries the file again.
+    """
     name = file_name(path)
     with open_path(path) as handle:
-        reader = _Reader(_decompressed(handle))
+        reader = _Reader(handle)
         index = 0
         while True:
-            row: dict | None = None
-            try:
+            line = reader.readline()
+            while line in (b"\r\n", b"\n"):
                 line = reader.readline()
-                while line in (b"\r\n", b"\n"):
-                    line = reader.readline()
-                if not line:
-                    return
-                row = {"source_file": name, "record_index": index, "read_error": False}
-                headers_done = False
-                if line.startswith(b"WARC/"):
-                    while True:
-                        line = reader.readline()
-                        if line in (b"\r\n", b"\n"):
-                            headers_done = True
-                            break
-                        if not line.endswith(b"\n"):
-                            break
-                        key, sep, value = line.partition(b":")
-                        if not sep:
-                            continue
-                        column = HEADER_COLUMNS.get(key.decode("latin-1").strip().lower())
-                        if column and column not in row:
-                            row[column] = _header_value(value)
-                length = _as_int(row.get("content_length"))
-                row["content_length"] = length
-                row["warc_date"] = _parse_date(row.get("warc_date"))
-                block = reader.read(length) if headers_done and length is not None else b""
-                if not headers_done or length is None or len(block) < length:
-                    row["read_error"] = True
-                    row["block"] = None
-                    yield row
-                    return
-                row["block"] = block
-                yield row
-                index += 1
-            except (EOFError, OSError, zlib.error):
-                damaged = row or {"source_file": name, "record_index": index}
-                damaged["content_length"] = _as_int(damaged.get("content_length"))
-                if not isinstance(damaged.get("warc_date"), dt.datetime):
-                    damaged["warc_date"] = _parse_date(damaged.get("warc_date"))
-                damaged.update(read_error=True, block=None)
-                yield damaged
+            if not line and not reader.damaged:
+                return
+            row = {"source_file": name, "record_index": index, "read_error": False}
+            headers_done = False
+            while line.startswith(b"WARC/"):
+                header = reader.readline()
+                headers_done = header in (b"\r\n", b"\n")
+                if headers_done or not header.endswith(b"\n"):
+                    break
+                key, sep, value = header.partition(b":")
+                column = HEADER_COLUMNS.get(key.decode("latin-1").strip().lower()) if sep else None
+                if column and column not in row:
+                    row[column] = _header_value(value)
+            length = row["content_length"] = _as_int(row.get("content_length"))
+            row["warc_date"] = _parse_date(row.get("warc_date"))
+            block = reader.read(length) if headers_done and length is not None else b""
+            if not headers_done or length is None or len(block) < length:
+                yield row | {"read_error": True, "block": None}
                 return
+            row["block"] = block
+            yield row
+            index += 1
 
 
 def _as_int(value: str | None) -> int | None:
@@ -287,15 +303,14 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
             continue
         rows.append((spark_path(info.path), info.mtime, info.size))
     rows.sort()
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+    # One partition per file: a slow or large archive holds nobody else up.
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, max(1, len(rows))), LISTING_SCHEMA)
 
 
 def scan_archives(files: DataFrame) -> DataFrame:
     """Read the archive files named in a ``path`` column (batch or stream).
 
-    Each file is read whole by one task.  The batch listing is already
-    spread over the session's default parallelism, so files are framed in
-    parallel without a shuffle.
+    Each file is read whole by one task.
     """
     return files.select("path").mapInArrow(records_from_paths, RECORD_SCHEMA)
 
@@ -306,13 +321,3 @@ def warc_scan(spark: SparkSession, path: str) -> DataFrame:
 
     ship_library(spark)
     return scan_archives(list_archives(spark, path))
-
-
-def scanned_columns(records: DataFrame) -> DataFrame:
-    """The columns a scan shares with the stored record table."""
-    return records.select(*SCAN_COLUMNS)
-
-
-def is_archive_name(name: F.Column) -> F.Column:
-    """True for names ending in ``.warc`` or ``.warc.gz``."""
-    return name.rlike(r"\.warc(\.gz)?$")

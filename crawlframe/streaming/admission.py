@@ -2,12 +2,15 @@
 
 A file is read when, in this order:
 
-1. its name holds no in-flight marker (``COPYING``, case-sensitive, anywhere
-   in the name): producers copy under a temporary name and rename when done;
+1. its path below the watched folder holds no in-flight marker (``COPYING``,
+   case-sensitive): producers copy a file or a whole folder under a temporary
+   name and rename it when done;
 2. it was last modified at or after ``since``, the job's first start time,
    kept beside the checkpoint so that a restart does not move it;
 3. it became visible at most ``horizon`` seconds after its last
-   modification (600 s by default); files that show up later are stale.
+   modification (600 s by default); files that show up later are stale.  A
+   running job knows only that a new file has come since it last listed the
+   folder, so it skips a file only if that listing was already too late.
 
 The rules are column expressions, so they apply to a listing of the input
 folder in a micro-batch and to a stored table of file arrivals alike.
@@ -70,27 +73,67 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark lists it, with scheme and host."""
+    fs, located = _hadoop_fs(spark, path)
+    return fs.makeQualified(located).toString()
+
+
+def _read_note(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small file, or None when there is none."""
+    fs, located = _hadoop_fs(spark, path)
+    if not fs.exists(located):
+        return None
+    stream = fs.open(located)
+    try:
+        java = spark.sparkContext._jvm.java.io
+        return java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine().strip()
+    finally:
+        stream.close()
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, located = _hadoop_fs(spark, path)
+    out = fs.create(located, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _since_note(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + ".since"
+
+
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a job with this checkpoint has been started before."""
+    return _read_note(spark, _since_note(checkpoint)) is not None
+
+
 def remembered_since(spark: SparkSession, checkpoint: str, since: dt.datetime | str | None) -> dt.datetime:
     """The job's ``since``, stored beside its checkpoint on the first start.
 
     A restart reads the stored value back and ignores the argument, so files
     modified while the job was down are still read.
     """
-    marker = checkpoint.rstrip("/") + ".since"
-    fs, path = _hadoop_fs(spark, marker)
-    if fs.exists(path):
-        stream = fs.open(path)
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return utc(reader.readLine().strip())
-        finally:
-            stream.close()
+    kept = _read_note(spark, _since_note(checkpoint))
+    if kept is not None:
+        return utc(kept)
     chosen = utc(since) if since is not None else dt.datetime.now(dt.timezone.utc)
-    out = fs.create(path, False)
-    try:
-        out.write(bytearray(chosen.isoformat().encode("utf-8")))
-    finally:
-        out.close()
+    _write_note(spark, _since_note(checkpoint), chosen.isoformat())
     return chosen
+
+
+def earliest_arrival(spark: SparkSession, checkpoint: str, batch_id: int, since: dt.datetime) -> dt.datetime:
+    """The time after which the files of a micro-batch have arrived.
+
+    A file that is new in one listing may have come at any time since the
+    listing before, during a slow batch or while the job was stopped.  Each
+    batch notes its own time beside the checkpoint on its first try, and a
+    replay finds the same notes; the first batch counts from ``since``.
+    """
+    folder = checkpoint.rstrip("/") + ".listings"
+    if _read_note(spark, f"{folder}/{batch_id}") is None:
+        _write_note(spark, f"{folder}/{batch_id}", dt.datetime.now(dt.timezone.utc).isoformat())
+    before = _read_note(spark, f"{folder}/{batch_id - 1}") if batch_id else None
+    return since if before is None else utc(before)

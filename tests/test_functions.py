@@ -152,8 +152,8 @@ DECODES = [
     ("UTF-8", b"\xe2\x82A", "\ufffdA"),
     ("UTF-8", b"\xc0\xaf", "\ufffd\ufffd"),
     ("UTF-8", b"\xf4\x90\x80\x80", "\ufffd" * 4),
-    # ...except an encoded surrogate, which the JVM replaces as a whole.
-    ("UTF-8", b"\xed\xa0\x80", "\ufffd"),
+    # ...and each byte of an encoded surrogate is such a sequence.
+    ("UTF-8", b"\xed\xa0\x80", "\ufffd" * 3),
 ]
 
 

@@ -3,8 +3,8 @@
 import os
 
 from crawlframe.operators.extract import extract_html, kept_pages
-from crawlframe.plans.tables import read_table, spread
-from crawlframe.sources.warc import warc_scan
+from crawlframe.plans.tables import read_table
+from crawlframe.sources.warc import list_archives, warc_scan
 
 from archives import sample_records, write
 
@@ -22,13 +22,10 @@ def test_extraction_over_stored_records_has_no_python_and_no_shuffle(spark, data
     assert "Reflect" not in plan
 
 
-def test_only_small_scans_are_spread(spark, data_dir, monkeypatch):
-    import crawlframe.plans.tables as tables
-
-    records = spark.read.parquet(os.path.join(data_dir, "sf0.001", "warc_records.parquet"))
-    assert "Exchange" in plan_of(spread(records, "source_file", "record_index"))
-    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 0)
-    assert tables.spread(records, "source_file", "record_index") is records
+def test_every_archive_has_a_partition_of_its_own(spark, scratch):
+    for name in ("a.warc", "b.warc", "c.warc"):
+        write(scratch, name, sample_records())
+    assert list_archives(spark, scratch).rdd.glom().map(len).collect() == [1, 1, 1]
 
 
 def test_archive_job_plan_has_no_shuffle(spark, scratch):

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.sinks.pages import read_text
@@ -46,6 +47,10 @@ def test_since_is_kept_beside_the_checkpoint(spark, scratch):
     assert first == again == utc("2016-10-01T00:00:00Z")
 
 
+def recorded(spark, arrivals):
+    return spark.createDataFrame(list(arrivals.items()), "file_name string, arrived_at timestamp")
+
+
 def archive(i: int, html: bool = True) -> bytes:
     content_type = "text/html" if html else "image/png"
     return record(f"http://example.com/p{i}", http_response(f"<p>page {i}</p>".encode(), content_type),
@@ -69,7 +74,7 @@ def test_stream_job_reads_each_admitted_file_once_across_restarts(spark, scratch
     def run():
         q = streams.stream_extract_job(
             spark, watched, out, ckpt, since=SINCE, available_now=True,
-            arrival=streams.recorded_arrival(arrivals),
+            arrivals=recorded(spark, arrivals),
         )
         q.awaitTermination()
         assert q.exception() is None
@@ -107,7 +112,7 @@ def test_downstream_streams_over_admission_log(spark, scratch):
     arrive(watched, staging, "a.warc", [archive(1), archive(2, html=False)], t)
     admit = lambda: streams.admit_archives(
         spark, watched, log, os.path.join(scratch, "ack"), since=SINCE, available_now=True,
-        arrival=streams.recorded_arrival(arrivals),
+        arrivals=recorded(spark, arrivals),
     )
     counts_table = os.path.join(scratch, "counts")
     firsts_table = os.path.join(scratch, "firsts")
@@ -132,29 +137,96 @@ def test_downstream_streams_over_admission_log(spark, scratch):
     assert sorted((r.record_id[-4:-1], r.source_file) for r in rows) == [("001", "a.warc"), ("002", "a.warc")]
 
 
-def test_every_file_source_sees_in_flight_names_once(spark, scratch):
-    from crawlframe.sources.folder_stream import watch_every_file
-
-    watched, staging, table, log = (os.path.join(scratch, n) for n in ("in", "stage", "t", "log"))
-    os.makedirs(watched)
-    os.makedirs(staging)
-    t = dt.datetime(2016, 11, 1, 12, 0, tzinfo=UTC)
+def folders(scratch, *names):
+    made = [os.path.join(scratch, n) for n in names]
+    for folder in made:
+        os.makedirs(folder)
+    return made
 
-    def run():
-        records = streams.archive_record_stream(watch_every_file(spark, watched, log))
-        q = streams.append_to_table(records.select("source_file", "record_index"), table,
-                                    os.path.join(scratch, "ckpt"), available_now=True)
-        q.awaitTermination()
-        assert q.exception() is None
 
-    arrive(watched, staging, "a.warc.gz._COPYING_", [archive(1), archive(2)], t)
-    run()
-    arrive(watched, staging, "_marker", [archive(3)], t)
-    arrive(watched, staging, "b.warc", [archive(4)], t)
-    run()
-    run()
-    got = Counter(tuple(r) for r in spark.read.parquet(table).collect())
-    assert got == Counter({("a.warc.gz._COPYING_", 0): 1, ("a.warc.gz._COPYING_", 1): 1, ("b.warc", 0): 1})
+def run_job(spark, watched, scratch, **options):
+    query = streams.stream_extract_job(
+        spark, watched, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), available_now=True, **options
+    )
+    query.awaitTermination()
+    out = os.path.join(scratch, "out")
+    pages = read_text(spark, out).collect() if os.path.exists(out) else []
+    return sorted(r.key.split("/p")[1].split(":")[0] for r in pages)
+
+
+def backdate_listings(scratch, minutes):
+    """Make the job believe that it last listed the folder some minutes ago."""
+    notes = os.path.join(scratch, "ckpt.listings")
+    for name in os.listdir(notes):
+        if not name.startswith("."):
+            with open(os.path.join(notes, name), "w") as note:
+                note.write((dt.datetime.now(UTC) - dt.timedelta(minutes=minutes)).isoformat())
+            crc = os.path.join(notes, f".{name}.crc")
+            if os.path.exists(crc):
+                os.remove(crc)
+
+
+def test_files_that_arrive_while_nobody_lists_are_read(spark, scratch):
+    watched, staging = folders(scratch, "in", "stage")
+    now = dt.datetime.now(UTC)
+    arrive(watched, staging, "one.warc", [archive(1)], now - dt.timedelta(minutes=21))
+    assert run_job(spark, watched, scratch, since=SINCE) == ["1"]
+    # The job was stopped, or busy with one batch, for 20 minutes.
+    backdate_listings(scratch, 20)
+    arrive(watched, staging, "two.warc", [archive(2)], now - dt.timedelta(minutes=15))
+    # This one was too old even for the last listing.
+    arrive(watched, staging, "stale.warc", [archive(3)], now - dt.timedelta(minutes=31))
+    assert run_job(spark, watched, scratch, since=SINCE) == ["1", "2"]
+
+
+def test_a_file_dated_ahead_does_not_hide_later_ones(spark, scratch):
+    watched, staging = folders(scratch, "in", "stage")
+    now = dt.datetime.now(UTC)
+    arrive(watched, staging, "ahead.warc", [archive(1)], now + dt.timedelta(days=8))
+    run_job(spark, watched, scratch, since=SINCE)
+    arrive(watched, staging, "normal.warc", [archive(2)], now)
+    assert run_job(spark, watched, scratch, since=SINCE) == ["1", "2"]
+
+
+def test_folders_being_copied_are_left_alone(spark, scratch):
+    watched, staging = folders(scratch, "in", "stage")
+    inner = os.path.join(watched, "batch7.COPYING")
+    os.makedirs(inner)
+    now = dt.datetime.now(UTC)
+    arrive(inner, staging, "one.warc", [archive(1)], now)
+    arrive(watched, staging, "two.warc", [archive(2)], now)
+    assert run_job(spark, watched, scratch, since=SINCE) == ["2"]
+
+
+def test_a_second_job_cannot_use_the_first_ones_output(spark, scratch):
+    watched, staging = folders(scratch, "in", "stage")
+    arrive(watched, staging, "one.warc", [archive(1)], dt.datetime.now(UTC))
+    run_job(spark, watched, scratch, since=SINCE)
+    with pytest.raises(ValueError, match="another job"):
+        streams.stream_extract_job(spark, watched, os.path.join(scratch, "out"), os.path.join(scratch, "other"))
+
+
+def test_a_replayed_batch_keeps_its_files(spark, scratch):
+    folder = os.path.join(scratch, "out_00000000")
+    pages = spark.createDataFrame([("k", "h")], "key string, html string")
+    assert streams.write_batch_folder(pages, folder)
+    before = sorted(os.listdir(folder))
+    assert streams.write_batch_folder(pages, folder)
+    assert sorted(os.listdir(folder)) == before
+
+
+def test_job_with_a_processing_time_trigger(spark, scratch):
+    watched, staging = folders(scratch, "in", "stage")
+    arrive(watched, staging, "one.warc", [archive(1)], dt.datetime.now(UTC))
+    out = os.path.join(scratch, "out")
+    query = streams.stream_extract_job(spark, watched, out, os.path.join(scratch, "ckpt"), since=SINCE, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(watched, staging, "two.warc", [archive(2)], dt.datetime.now(UTC))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_text(spark, out).count() == 2
 
 
 def test_stream_job_honours_the_separator(spark, scratch):
@@ -166,7 +238,7 @@ def test_stream_job_honours_the_separator(spark, scratch):
     sep = "*_*_*_*_*_*_*_*_"
     q = streams.stream_extract_job(
         spark, watched, out, ckpt, sep=sep, since=SINCE, available_now=True,
-        arrival=streams.recorded_arrival({"one.warc": t}),
+        arrivals=recorded(spark, {"one.warc": t}),
     )
     q.awaitTermination()
     assert [tuple(r) for r in read_text(spark, out, sep).collect()] == [
