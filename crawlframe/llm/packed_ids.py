@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 18
-# Words remembered per Python worker, about 100 MB, and the longest of them.
-REMEMBERED_WORDS = 400_000
+# Words remembered per Python worker, about 150 MB, and the longest of them.
+REMEMBERED_WORDS = 700_000
 REMEMBERED_LENGTH = 64
 # Where a space between others belongs to the stretch before it.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
@@ -67,7 +68,9 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        coded = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(coded), "<u4").tobytes()
+        return [data[a:b] for a, b in pairwise(accumulate((4 * len(ids) for ids in coded), initial=0))]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; none for a null text."""
@@ -173,7 +176,7 @@ def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("held"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
-    return blocks.join(parts, "part")
+    return blocks.join(F.broadcast(parts), "part")  # one row per written part
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
