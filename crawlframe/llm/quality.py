@@ -21,7 +21,7 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 
 
 def default_rules(text_column: str = "text") -> dict[str, Column]:
@@ -91,13 +91,15 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ).select("row.*", *names)
 
 
-def rule_order(measured: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(docs: DataFrame, rules: dict[str, Column], text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on a sample, best first.
 
-    The sample is the first ``sample_rows`` rows that come to hand.  A rule
-    that rejects nothing there comes last; an empty sample keeps the order.
+    The sample is the first ``sample_rows`` rows that come to hand, so only as
+    much of the table is read.  A rule that rejects nothing there comes last;
+    an empty table keeps the order.
     """
-    sample = measured.limit(sample_rows).cache()
+    rows = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema)
+    sample = text_measures(rows, text_column).cache()
     try:
         counts = sample.agg(F.count("*"), *(F.count_if(rule).alias(name) for name, rule in rules.items())).first()
         costs = {}
@@ -125,8 +127,9 @@ def quality_cascade(
     the base check.  The sample decides only the order.
     """
     rules = default_rules(text_column) if rules is None else rules
-    measured = text_measures(docs.drop("base_failed", "rejected_by", "kept"), text_column)
-    order = rule_order(measured, rules, sample_rows)
+    docs = docs.drop("base_failed", "rejected_by", "kept")
+    order = rule_order(docs, rules, text_column, sample_rows)
+    measured = text_measures(docs, text_column)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     reason = F.coalesce(*(F.when(rules[name], F.lit(name)) for name in order), F.lit(None).cast("string"))
     judged = measured.withColumn("base_failed", failed).withColumn("rejected_by", F.when(~failed, reason))
