@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHARSET = "UTF-8"
 
-# The JVM's names for it, lower-cased.
-UTF8_NAMES = ("utf-8", "utf8", "unicode-1-1-utf-8")
-
 # Session settings that make ``decode`` accept any JVM charset name and
 # replace malformed input with U+FFFD instead of failing the task.
 JVM_CHARSET_SETTINGS = {
@@ -134,12 +131,7 @@ def decode_payload(payload: Column, charset: Column) -> Column:
 def decode_with(payload: Column, charset: Column) -> Column:
     """Spark's ``decode`` with the charset name taken from a column.
 
-    In UTF-8, every maximal ill-formed byte sequence becomes one U+FFFD.  The
-    JVM takes an encoded surrogate for one such sequence, though each of its
-    bytes is one, so texts with a replacement are decoded again with the
-    first byte of every encoded surrogate made invalid by itself.
+    In UTF-8, each maximal subpart of an ill-formed sequence becomes one
+    U+FFFD; an encoded surrogate is replaced as a whole.
     """
-    decoded = F.call_function("decode", payload, charset)
-    broken = F.regexp_replace(F.decode(payload, "ISO-8859-1"), "\u00ED(?=[\u00A0-\u00BF])", "\u00FF")
-    again = F.decode(F.encode(broken, "ISO-8859-1"), "UTF-8")
-    return F.when(F.lower(charset).isin(*UTF8_NAMES) & decoded.contains("\uFFFD"), again).otherwise(decoded)
+    return F.call_function("decode", payload, charset)

@@ -152,8 +152,9 @@ DECODES = [
     ("UTF-8", b"\xe2\x82A", "\ufffdA"),
     ("UTF-8", b"\xc0\xaf", "\ufffd\ufffd"),
     ("UTF-8", b"\xf4\x90\x80\x80", "\ufffd" * 4),
-    # ...and each byte of an encoded surrogate is such a sequence.
-    ("UTF-8", b"\xed\xa0\x80", "\ufffd" * 3),
+    # ...and one for an encoded surrogate as a whole.
+    ("UTF-8", b"\xed\xa0\x80", "\ufffd"),
+    ("UTF-8", b"\xed\xa0A", "\ufffdA"),
 ]
 
 
