@@ -74,16 +74,19 @@ def revisit_resolution(extracted: DataFrame) -> DataFrame:
 
 
 def archive_diff(latest: DataFrame, archive: DataFrame) -> DataFrame:
-    """Compare the newest crawled page per URL with the stored archive."""
+    """Compare the newest crawled page per URL with the stored archive.
+
+    Pages are compared by digest, so the join moves no HTML.
+    """
     crawl = latest.select(F.col("target_uri").alias("url"), F.col("key").alias("crawl_key"),
-                          F.col("html").alias("crawl_html"))
+                          F.sha2("html", 256).alias("crawl_digest"))
     stored = archive.select("url", F.col("page_key").alias("archive_key"),
-                            F.col("html").alias("archive_html"))
+                            F.sha2("html", 256).alias("archive_digest"))
     both = crawl.join(stored, "url", "full_outer")
     state = (
         F.when(F.col("archive_key").isNull(), F.lit("new"))
         .when(F.col("crawl_key").isNull(), F.lit("gone"))
-        .when(F.col("crawl_html") == F.col("archive_html"), F.lit("same"))
+        .when(F.col("crawl_digest") == F.col("archive_digest"), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
     return both.select("url", state.alias("state"), "crawl_key", "archive_key")

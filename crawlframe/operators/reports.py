@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions import charset as cs
 from crawlframe.functions import http
+from crawlframe.functions.digests import sha1_base32
 from crawlframe.functions.text import REPLACEMENT_CHAR, count_char
 from crawlframe.operators.positions import positions, seconds_between, utc_date
 
@@ -273,7 +275,7 @@ def repeated_record_ids(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("positions"),
             F.count_distinct("source_file").alias("files"),
             F.count_if("complete").alias("complete"),
-            (F.count_distinct("digest") == 1).alias("same_block"),
+            F.coalesce(F.min("digest") == F.max("digest"), F.lit(False)).alias("same_block"),
         )
         .where(F.col("positions") >= 2)
     )
@@ -292,3 +294,76 @@ def dedupe_records(records: DataFrame) -> DataFrame:
         F.min(F.struct("incomplete", "in_flight", "source_file", "record_index")).alias("best")
     )
     return best.select("record_id", "best.source_file", "best.record_index")
+
+
+def crawl_throughput_by_hour(extracted: DataFrame, files: DataFrame) -> DataFrame:
+    """Extracted pages and HTML characters per crawler and UTC hour of capture.
+
+    Shows what the streaming job has to keep up with, so files still being
+    copied, which it never reads, are left out.  Files that ``files`` does not
+    list have a null crawler.
+    """
+    in_flight = F.coalesce(F.col("source_file").contains("COPYING"), F.lit(False))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("warc_date") / 3600) * 3600)
+    pos = positions(extracted.where(_kept() & ~in_flight), hour.alias("hour"), _html_chars().alias("html_chars"))
+    per_file = pos.groupBy("source_file", "hour").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("html_chars").alias("html_chars")
+    )
+    crawlers = files.groupBy("file_name").agg(F.min("crawler").alias("crawler"))
+    listed = per_file.join(crawlers, per_file.source_file == crawlers.file_name, "left")
+    return listed.groupBy("crawler", "hour").agg(
+        F.sum("pages").alias("pages"), F.sum("html_chars").cast("bigint").alias("html_chars")
+    )
+
+
+def host_charset_mismatch(extracted: DataFrame) -> DataFrame:
+    """Hosts whose pages declare a charset but decode with replacement characters.
+
+    Counts pages whose ``Content-Type`` itself names the charset.  Compressed
+    and truncated pages are left out: they show U+FFFD for other reasons.
+    """
+    declared = cs.declared_charset(F.col("content_type")).isNotNull()
+    packed = http.header_value(F.col("http_headers"), "Content-Encoding").isNotNull()
+    pages = extracted.where(
+        _kept() & declared & ~packed & F.col("truncated").isNull() & F.col("host").isNotNull()
+    )
+    pos = positions(
+        pages,
+        lower_host().alias("host"),
+        F.lower("charset").alias("charset"),
+        count_char(F.col("html"), REPLACEMENT_CHAR).cast("bigint").alias("replacements"),
+    )
+    return (
+        pos.groupBy("host", "charset")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(F.col("replacements") > 0).alias("mismatched"),
+            F.sum("replacements").alias("replacements"),
+        )
+        .where(F.col("mismatched") > 0)
+    )
+
+
+def payload_digest_audit(messages: DataFrame) -> DataFrame:
+    """Compare every stored HTTP response with the payload digest its crawler recorded.
+
+    ``messages`` are records after ``http_message_split``.  ``state`` is
+    ``undeclared``, ``unsupported`` (no SHA-1 digest), ``intact``, ``cut``
+    (the record is known to be incomplete) or ``corrupt``.
+    """
+    declared = F.col("declared")
+    cut = F.coalesce(F.octet_length("block") < F.col("content_length"), F.lit(False)) | F.col("truncated").isNotNull()
+    pos = positions(
+        messages.where((F.col("warc_type") == "response") & F.col("has_http")),
+        F.col("payload_digest").alias("declared"),
+        F.concat(F.lit("sha1:"), sha1_base32(F.col("payload"))).alias("actual"),
+        cut.alias("cut"),
+    )
+    state = (
+        F.when(declared.isNull(), F.lit("undeclared"))
+        .when(~F.lower(declared).startswith("sha1:"), F.lit("unsupported"))
+        .when(F.lower(declared) == F.lower("actual"), F.lit("intact"))
+        .when(F.col("cut"), F.lit("cut"))
+        .otherwise(F.lit("corrupt"))
+    )
+    return pos.select("source_file", "record_index", "declared", "actual", state.alias("state"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
 from crawlframe.operators import hosts, pages, redirects, reports
-from crawlframe.operators.extract import extract_html
+from crawlframe.operators.extract import extract_html, http_message_split
 from crawlframe.plans.tables import crawl_files, page_archive, warc_records
 from crawlframe.session import shared_work_dir
 
@@ -112,6 +112,21 @@ def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dedupe_records(warc_records(spark, tables_dir))
 
 
+def crawl_throughput_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted pages and HTML characters per crawler and UTC hour of capture."""
+    return reports.crawl_throughput_by_hour(_extracted(spark, tables_dir), crawl_files(spark, tables_dir))
+
+
+def host_charset_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts whose pages declare a charset but decode with replacement characters."""
+    return reports.host_charset_mismatch(_extracted(spark, tables_dir))
+
+
+def payload_digest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored HTTP response against the payload digest its crawler recorded."""
+    return reports.payload_digest_audit(http_message_split(warc_records(spark, tables_dir)))
+
+
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest kept response page of each target URI."""
     return pages.latest_page_per_url(_extracted(spark, tables_dir))
