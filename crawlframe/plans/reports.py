@@ -2,7 +2,8 @@
 
 Each takes a session and a tables folder and returns a lazy DataFrame; see
 :mod:`crawlframe.operators.reports`, :mod:`crawlframe.operators.pages`,
-:mod:`crawlframe.operators.hosts` and :mod:`crawlframe.operators.redirects`
+:mod:`crawlframe.operators.hosts`, :mod:`crawlframe.operators.links` and
+:mod:`crawlframe.operators.redirects`
 for what each computes.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
-from crawlframe.operators import hosts, pages, redirects, reports
+from crawlframe.operators import hosts, links, pages, redirects, reports
 from crawlframe.operators.extract import extract_html, http_message_split
 from crawlframe.plans.tables import crawl_files, page_archive, warc_records
 from crawlframe.session import shared_work_dir
@@ -127,6 +128,17 @@ def payload_digest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payload_digest_audit(http_message_split(warc_records(spark, tables_dir)))
 
 
+def page_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which URL each extracted page links to."""
+    return links.page_link_graph(_extracted(spark, tables_dir))
+
+
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that extracted pages link to but the crawl never captured."""
+    captured = links.captured_urls(warc_records(spark, tables_dir))
+    return links.crawl_frontier(page_link_graph(spark, tables_dir), captured)
+
+
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest kept response page of each target URI."""
     return pages.latest_page_per_url(_extracted(spark, tables_dir))
