@@ -15,7 +15,7 @@ from __future__ import annotations
 import codecs
 import re
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -196,7 +196,8 @@ class PieceCodec:
             else:
                 split.append(text.split(" "))
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
+            # Frequent chunks came first, so the older half is the one worth keeping.
+            self.known = dict(islice(self.known.items(), REMEMBERED_CHUNKS // 2))
         known = self.known
         new = set().union(*split).difference(known)
         learned = self.learn(list(new)) if new else {}
