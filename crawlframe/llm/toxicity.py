@@ -5,13 +5,16 @@ hardly anywhere else.  They form a trie, and a word is looked up by running
 the trie and the Levenshtein automata of all its terms at once: a state is the
 set of trie nodes still within reach, each with the edits spent, and states
 are built as words need them.  What surrounds a hit decides its weight: a term
-that is quoted or reported counts less than one that is used.
+that is quoted or reported counts less than one that is used.  Stems that
+clean texts have now and then, but toxic ones again and again, count where
+they occur twice or more.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -25,6 +28,8 @@ TRAINING_TEXTS = 3000
 # A term occurs in this share of toxic texts, and this share of its texts is toxic.
 MIN_SHARE, MIN_TEXTS, MIN_PURITY = 0.02, 5, 0.97
 SHORTEST_STEM, LONGEST_STEM = 4, 16
+# The purity asked of stems that count only when repeated, among texts that repeat them.
+REPEATED_PURITY = 0.8
 # Terms of this length may be misspelled by one edit.
 FUZZY_LENGTH = 5
 END = "$"
@@ -130,26 +135,31 @@ class ToxicityModel:
     terms: dict[str, int] = field(default_factory=dict)
     base: float = -4.0
     slope: float = 0.0
+    repeated_terms: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         self.finder = TermFinder(self.terms)
+        self.repeated_finder = TermFinder(self.repeated_terms)
         self.words: dict[str, str | None] = {}
 
     def __reduce__(self):
-        return ToxicityModel, (self.terms, self.base, self.slope)
+        return ToxicityModel, (self.terms, self.base, self.slope, self.repeated_terms)
 
     def hits(self, text: str | None) -> tuple[float, int]:
         """The weighted sum of hits in a text, and how many there are."""
-        if not text or not self.terms:
+        if not text or not (self.terms or self.repeated_terms):
             return 0.0, 0
         lower, words = text.lower(), self.words
         distinct = set(WORD.findall(lower))
         if len(words) > 500_000:
             words.clear()
         new = distinct.difference(words)
-        find = self.finder.find
-        words.update((w, find(w)) for w in new)
+        find, find_repeated = self.finder.find, self.repeated_finder.find
+        words.update((w, find(w) or find_repeated(w)) for w in new)
         bad = {w for w in distinct if words[w] is not None}
+        if bad and self.repeated_terms:
+            times = Counter(words[w] for w in WORD.findall(lower) if w in bad)
+            bad = {w for w in bad if words[w] in self.terms or times[words[w]] > 1}
         if not bad:
             return 0.0, 0
         total, count = 0.0, 0
@@ -163,7 +173,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-self.base - self.slope * math.log1p(total)))
 
 
-def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int) -> dict[str, int]:
+def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int, purity: float = MIN_PURITY) -> dict[str, int]:
     """Terms and the edits they allow, from ``(stem, toxic texts, clean texts)``.
 
     A stem is followed to longer ones as long as nearly all its toxic texts
@@ -172,7 +182,7 @@ def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int) -> di
     """
     pure = {}
     for stem, toxic, clean in counts:
-        if toxic >= max(MIN_TEXTS, MIN_SHARE * toxic_texts) and toxic >= MIN_PURITY * (toxic + clean):
+        if toxic >= max(MIN_TEXTS, MIN_SHARE * toxic_texts) and toxic >= purity * (toxic + clean):
             pure[stem] = toxic
     longer: dict[str, str] = {}
     for stem, toxic in sorted(pure.items()):
@@ -188,6 +198,19 @@ def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int) -> di
     return terms
 
 
+def _stems(words: DataFrame) -> DataFrame:
+    """The rows of ``words`` once for every stem of their word."""
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
+    return words.select("toxic", "mark", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"))
+
+
+def _counted(stems: DataFrame, toxic_texts: int) -> list[tuple[str, int, int]]:
+    """How many toxic and clean texts have each stem, for stems that may become terms."""
+    counts = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    kept = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic_texts)) & (F.col("toxic") > F.col("clean")))
+    return [tuple(row) for row in kept.collect()]
+
+
 def _exact_where_ambiguous(terms: dict[str, int], clean_words: DataFrame) -> dict[str, int]:
     """The terms, without edits for those whose near misses are ordinary words of clean texts."""
     finder = TermFinder(terms)
@@ -233,19 +256,21 @@ def fit_toxicity_model(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     sample = texts.join(F.broadcast(chosen), "id").withColumn("mark", F.xxhash64("text")).dropDuplicates(["mark"]).cache()
     try:
-        words = sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("word"), "mark")
+        words = sample.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("word"), "mark")
         words = words.where(F.length("word") >= SHORTEST_STEM - 1).withColumn("word", F.concat("word", F.lit(END)))
-        lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-        stems = words.select("toxic", "mark", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem")).distinct()
-        counts = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+        distinct = words.select("toxic", "mark", "word").distinct()
         toxic_texts = sample.where("toxic = 1").count()
-        kept = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic_texts)) & (F.col("toxic") > F.col("clean")))
-        terms = _exact_where_ambiguous(choose_terms(map(tuple, kept.collect()), toxic_texts), words.where("toxic = 0"))
-        draft = ToxicityModel(terms)
+        terms = choose_terms(_counted(_stems(distinct).distinct(), toxic_texts), toxic_texts)
+        terms = _exact_where_ambiguous(terms, distinct.where("toxic = 0"))
+        # Texts without any of these terms show which stems tell by being repeated.
+        silent = sample.where(toxicity("text", ToxicityModel(terms))["hits"] == 0).select("mark")
+        again = _stems(words.join(silent, "mark", "left_semi")).groupBy("toxic", "mark", "stem").count().where("count > 1")
+        repeated = dict.fromkeys(choose_terms(_counted(again, toxic_texts), toxic_texts, REPEATED_PURITY), 0)
+        draft = ToxicityModel(terms, repeated_terms=repeated)
         scored = sample.select("toxic", toxicity("text", draft)["hits"].alias("hits")).toPandas()
     finally:
         sample.unpersist()
-    return ToxicityModel(terms, *_fit_curve(scored["hits"].to_numpy(float), scored["toxic"].to_numpy(float)))
+    return ToxicityModel(terms, *_fit_curve(scored["hits"].to_numpy(float), scored["toxic"].to_numpy(float)), repeated)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:

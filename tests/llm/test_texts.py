@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -72,6 +73,24 @@ def test_toxicity_learns_terms_misspellings_and_quotation(spark, documents):
     assert empty.terms == {}
 
 
+def test_stems_of_clean_texts_tell_when_repeated(spark, documents):
+    # A made-up stem that toxic texts repeat and every sixth clean text has once.
+    pick, endings = random.Random(5), cycle("abcdefghij")
+    rows, labels = [], []
+    for i in range(240):
+        toxic = i % 4 == 0
+        words = made_up_text(pick, "xa").split()
+        for _ in range(3 if toxic else i % 6 == 1):
+            words.insert(pick.randrange(60), "vrombel" + next(endings))
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    model = toxicity.fit_toxicity_model(documents(rows), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert model.terms == {} and set(model.repeated_terms) == {"vrombel"}
+    calm = made_up_text(pick, "xa")
+    assert model.hits(f"{calm} vrombela") == (0.0, 0)
+    assert model.score(model.hits(f"vrombela {calm} vrombelb")[0]) > 0.3 > model.score(0.0)
+
+
 ODD_TEXTS = ["", " ", "  ", "a", "  a  b ", "a\nb", "\x00a", "▁a", "a▁b", "</s>x<s>", "<|endoftext|>", "ﬁ é́ 😀", "\t\t", "it's  \n done \n", "w" * 3000, "a " * 500 + " "]
 
 
