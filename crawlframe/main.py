@@ -1,7 +1,9 @@
 """Command line of the extraction jobs, for ``spark-submit`` or ``python -m``.
 
     spark-submit crawlframe/main.py batch INPUT OUTPUT
-    spark-submit crawlframe/main.py stream INPUT OUTPUT --checkpoint FOLDER
+    spark-submit crawlframe/main.py stream INPUT OUTPUT
+
+Without its two folders a job prints its usage and exits with code 1.
 """
 
 from __future__ import annotations
@@ -19,14 +21,20 @@ from crawlframe.sinks.pages import DEFAULT_SEPARATOR
 from crawlframe.streaming.jobs import DEFAULT_TRIGGER, stream_extract_job
 
 
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str):
+        self.print_usage(sys.stderr)
+        self.exit(1, f"{self.prog}: {message}\n")
+
+
 def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    top = argparse.ArgumentParser(prog="crawlframe", description="Turn web archives into pages.")
+    top = _Parser(prog="crawlframe", description="Turn web archives into pages.")
     jobs = top.add_subparsers(dest="job", required=True)
     batch = jobs.add_parser("batch", help="extract a folder of archives once")
     batch.add_argument("--format", choices=OUTPUT_FORMATS, default="sequencefile")
     stream = jobs.add_parser("stream", help="extract archives as they arrive")
-    stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+    stream.add_argument("--checkpoint", help="folder for the job's progress (default: OUTPUT-checkpoint)")
     stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help="time between listings")
     stream.add_argument("--once", action="store_true", help="stop when everything present is done")
     for job in (batch, stream):
@@ -43,8 +51,9 @@ def main(arguments: list[str] | None = None) -> None:
     if args.job == "batch":
         batch_extract_job(spark, args.input, args.output, sep=args.separator, output_format=args.format)
     else:
+        checkpoint = args.checkpoint or f"{args.output.rstrip('/')}-checkpoint"
         stream_extract_job(
-            spark, args.input, args.output, args.checkpoint, sep=args.separator, trigger=args.trigger, available_now=args.once
+            spark, args.input, args.output, checkpoint, sep=args.separator, trigger=args.trigger, available_now=args.once
         ).awaitTermination()
 
 

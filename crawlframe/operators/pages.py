@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.operators.positions import positions
 
+
 def _kept() -> F.Column:
     return F.col("reject_reason").isNull()
 
 
-
 def latest_page_per_url(extracted: DataFrame) -> DataFrame:
     """The newest kept response page of each target URI.
 
@@ -27,18 +27,20 @@ def latest_page_per_url(extracted: DataFrame) -> DataFrame:
     return best.select("target_uri", "best.warc_date", "best.key", "best.html")
 
 
-def revisit_resolution(extracted: DataFrame) -> DataFrame:
+def revisit_resolution(extracted: DataFrame, *also: str) -> DataFrame:
     """Give each revisit record the HTML of the response it refers to.
 
     The original is the response with ``record_id`` equal to the revisit's
     ``refers_to``: a whole copy first, then the smallest file and index.  Only
     referenced responses are considered (a semi join on the referenced IDs),
     so the choice runs over a small fraction of the records.
+    Columns of the revisit named in ``also`` are kept.
     """
     revisits = positions(
         extracted.where(F.col("warc_type") == "revisit"),
         "refers_to",
         F.when(F.col("uri_ok"), F.col("any_key")).alias("key"),
+        *also,
     )
     referenced = revisits.select(F.col("refers_to").alias("record_id")).where(
         F.col("record_id").isNotNull()
@@ -70,7 +72,62 @@ def revisit_resolution(extracted: DataFrame) -> DataFrame:
         resolved.alias("resolved"),
         "key",
         F.when(resolved, F.col("orig.html")).alias("html"),
+        *also,
+    )
+
+
+def page_change_frequency(extracted: DataFrame) -> DataFrame:
+    """How often the HTML of each URL changed between its captures.
+
+    Captures are kept responses and resolved revisits, which say that the page
+    was unchanged; equal ones count once.  They are compared in order of
+    capture time, then HTML.  All but the rare captures of one URL at one
+    moment are compared by digest alone, and days are summed up before the
+    URL is, so a URL captured all the time is no single task's work.
+    """
+    moment = ["target_uri", "warc_date"]
+    responses = extracted.where(_kept() & (F.col("warc_type") == "response")).select(*moment, "html")
+    revisits = revisit_resolution(extracted, *moment).where(F.col("resolved") & F.col("key").isNotNull())
+    captures = responses.unionByName(revisits.select(*moment, "html")).withColumn("digest", F.sha2("html", 256))
+    moments = captures.select(*moment, "digest").distinct().groupBy(*moment).agg(
+        F.count(F.lit(1)).alias("versions"), F.min("digest").alias("digest")
+    )
+    shared = moments.where("versions > 1").select(*moment)
+    order = captures.join(shared, moment, "left_semi").groupBy(*moment).agg(
+        F.min_by("digest", "html").alias("least"), F.max_by("digest", "html").alias("greatest")
+    )
+    ends = moments.join(order, moment, "left").select(
+        *moment,
+        "versions",
+        F.floor(F.unix_seconds("warc_date") / 86400).alias("day"),
+        F.coalesce("least", "digest").alias("first"),
+        F.coalesce("greatest", "digest").alias("last"),
+    )
+
+    def differs(window) -> Column:
+        return F.coalesce((F.lag("last").over(window) != F.col("first")).cast("int"), F.lit(0))
+
+    days = (
+        ends.withColumn("differs", differs(Window.partitionBy("target_uri", "day").orderBy("warc_date")))
+        .groupBy("target_uri", "day")
+        .agg(
+            F.sum("versions").alias("captures"),
+            F.sum(F.col("versions") - 1 + F.col("differs")).alias("changes"),
+            F.min("warc_date").alias("first_capture"),
+            F.max("warc_date").alias("last_capture"),
+            F.min_by("first", "warc_date").alias("first"),
+            F.max_by("last", "warc_date").alias("last"),
+        )
+        .withColumn("differs", differs(Window.partitionBy("target_uri").orderBy("day")))
+    )
+    urls = days.groupBy("target_uri").agg(
+        F.sum("captures").alias("captures"),
+        F.sum(F.col("changes") + F.col("differs")).alias("changes"),
+        F.min("first_capture").alias("first_capture"),
+        F.max("last_capture").alias("last_capture"),
     )
+    seconds = (F.unix_micros("last_capture") - F.unix_micros("first_capture")) / 1e6
+    return urls.withColumn("seconds_per_change", F.when(F.col("changes") > 0, seconds / F.col("changes")))
 
 
 def archive_diff(latest: DataFrame, archive: DataFrame) -> DataFrame:

@@ -149,8 +149,13 @@ def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.revisit_resolution(_extracted(spark, tables_dir))
 
 
+def page_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the HTML of each URL changed between its captures."""
+    return pages.page_change_frequency(_extracted(spark, tables_dir))
+
+
 def archive_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest kept response page of each target URI."""
+    """The newest crawled page per URL compared with the stored archive."""
     latest = pages.latest_page_per_url(_extracted(spark, tables_dir))
     return pages.archive_diff(latest, page_archive(spark, tables_dir))
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.functions.charset import decode_payload
@@ -87,3 +88,10 @@ def test_commands():
     assert (batch.job, batch.input, batch.output, batch.format) == ("batch", "in", "out", "text")
     stream = parser().parse_args(["stream", "in", "out", "--checkpoint", "c", "--once"])
     assert (stream.job, stream.checkpoint, stream.once, stream.trigger) == ("stream", "c", True, "10 seconds")
+
+
+@pytest.mark.parametrize("arguments", [[], ["batch"], ["stream", "in"]])
+def test_a_job_without_its_folders_prints_its_usage(capsys, arguments):
+    with pytest.raises(SystemExit) as stop:
+        parser().parse_args(arguments)
+    assert stop.value.code == 1 and "usage: crawlframe" in capsys.readouterr().err
