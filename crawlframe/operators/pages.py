@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.operators.positions import positions
+from crawlframe.functions import bodies
+from crawlframe.functions.charset import decode_with
+from crawlframe.functions.text import html_single_line
+from crawlframe.operators.positions import POSITION, positions
 
 
 def _kept() -> F.Column:
@@ -76,6 +79,33 @@ def revisit_resolution(extracted: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def unpacked_body_pages(extracted: DataFrame) -> DataFrame:
+    """Kept pages with chunked or gzipped bodies unpacked before decoding.
+
+    ``unpacking`` is ``none``, ``done`` or ``failed``; failed pages keep the
+    HTML that extraction gives.  Only encoded payloads are sent to Python.
+    """
+    headers, payload = F.col("http_headers"), F.col("payload")
+    pages = extracted.where(_kept()).select(
+        *POSITION,
+        "key",
+        "payload",
+        "charset",
+        bodies.encoding(headers, "Transfer-Encoding").alias("transfer"),
+        bodies.encoding(headers, "Content-Encoding").alias("content"),
+    )
+    packed = (F.col("transfer").isNotNull() | F.col("content").isNotNull()) & (F.octet_length(payload) > 0)
+    unpacked = pages.withColumn("packed", F.coalesce(packed, F.lit(False))).withColumn(
+        "body", bodies.unpacked_body(F.when(F.col("packed"), payload), "transfer", "content")
+    )
+    return unpacked.select(
+        *POSITION,
+        "key",
+        html_single_line(decode_with(F.coalesce("body", payload), F.col("charset"))).alias("html"),
+        F.when(~F.col("packed"), "none").when(F.col("body").isNull(), "failed").otherwise("done").alias("unpacking"),
+    ).dropDuplicates(list(POSITION))
+
+
 def page_change_frequency(extracted: DataFrame) -> DataFrame:
     """How often the HTML of each URL changed between its captures.
 

@@ -15,7 +15,7 @@ from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
 from crawlframe.operators import hosts, links, pages, redirects, reports
 from crawlframe.operators.extract import extract_html, http_message_split
 from crawlframe.plans.tables import crawl_files, page_archive, warc_records
-from crawlframe.session import shared_work_dir
+from crawlframe.session import shared_work_dir, ship_library
 
 
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +149,12 @@ def revisit_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.revisit_resolution(_extracted(spark, tables_dir))
 
 
+def unpacked_body_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pages with chunked or gzipped bodies unpacked before decoding."""
+    ship_library(spark)
+    return pages.unpacked_body_pages(_extracted(spark, tables_dir))
+
+
 def page_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the HTML of each URL changed between its captures."""
     return pages.page_change_frequency(_extracted(spark, tables_dir))
