@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.llm.common import stored
+
 # Training looks at about this many texts of either label at most.
 TRAINING_TEXTS = 3000
 # A term occurs in this share of toxic texts, and this share of its texts is toxic.
@@ -224,14 +226,26 @@ def _exact_where_ambiguous(terms: dict[str, int], clean_words: DataFrame) -> dic
     return {term: 0 if term in ordinary else edits for term, edits in terms.items()}
 
 
-def _fit_curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the logarithm of the hits, lightly held back."""
+def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id``, ``toxic`` and ``text`` of the labelled texts; of copies, only the one with the least id."""
+    marks = texts.select("id", F.xxhash64("text").alias("mark")).join(labels, "id")
+    firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*")
+    return texts.join(stored(firsts, "labelled-texts"), "id")
+
+
+def _fit_curve(totals: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the label on the logarithm of the hits, lightly held back.
+
+    ``texts`` says how many texts have each pair of total and label.  The
+    curve is held back in proportion to them, so only their shares matter.
+    """
+    held = 1e-5 * texts.sum()
     x = np.stack([np.ones(len(totals)), np.log1p(totals)], axis=1)
     beta = np.array([-2.0, 1.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
-        slope = x.T @ (toxic - p) - 0.01 * beta
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        slope = x.T @ (texts * (toxic - p)) - held * beta
+        curve = (x * (texts * p * (1 - p))[:, None]).T @ x + held * np.eye(2)
         beta = beta + np.clip(np.linalg.solve(curve, slope), -2, 2)
     return float(beta[0]), float(max(0.0, beta[1]))
 
@@ -241,20 +255,20 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn the lexicon and the score's curve from texts labelled 0 or 1.
 
-    ``labels`` has an id and a label.  About ``training_texts`` texts of
-    either label are used, picked by a hash of their ids, so the labels sent
-    to the texts are few whatever the size of the tables; copies count once
-    and rows without text or label are ignored.  Without toxic texts the
-    model has no terms and scores every text alike.
+    ``labels`` has an id and a label.  The lexicon comes from about
+    ``training_texts`` texts of either label, picked by a hash of their ids.
+    The curve comes from all labelled texts, as it depends on how many of them
+    are toxic.  Copies count once and rows without text or label are ignored.
+    Without toxic texts the model has no terms and scores every text alike.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
     share = {row.toxic: min(1.0, training_texts / row["count"]) for row in marked.groupBy("toxic").count().collect()}
     if not share.get(1):
         return ToxicityModel()
     part = F.when(F.col("toxic") == 1, share[1]).otherwise(share.get(0, 0.0))
-    chosen = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part * 1_000_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    sample = texts.join(F.broadcast(chosen), "id").withColumn("mark", F.xxhash64("text")).dropDuplicates(["mark"]).cache()
+    labelled = _labelled_texts(texts, marked)
+    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part * 1_000_000).withColumn("mark", F.xxhash64("text")).cache()
     try:
         words = sample.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("word"), "mark")
         words = words.where(F.length("word") >= SHORTEST_STEM - 1).withColumn("word", F.concat("word", F.lit(END)))
@@ -266,11 +280,12 @@ def fit_toxicity_model(
         silent = sample.where(toxicity("text", ToxicityModel(terms))["hits"] == 0).select("mark")
         again = _stems(words.join(silent, "mark", "left_semi")).groupBy("toxic", "mark", "stem").count().where("count > 1")
         repeated = dict.fromkeys(choose_terms(_counted(again, toxic_texts), toxic_texts, REPEATED_PURITY), 0)
-        draft = ToxicityModel(terms, repeated_terms=repeated)
-        scored = sample.select("toxic", toxicity("text", draft)["hits"].alias("hits")).toPandas()
     finally:
         sample.unpersist()
-    return ToxicityModel(terms, *_fit_curve(scored["hits"].to_numpy(float), scored["toxic"].to_numpy(float)), repeated)
+    draft = ToxicityModel(terms, repeated_terms=repeated)
+    hits = labelled.select("toxic", F.round(toxicity("text", draft)["hits"], 1).alias("hits"))
+    scored = hits.groupBy("hits", "toxic").count().orderBy("hits", "toxic").toPandas().astype(float)
+    return ToxicityModel(terms, *_fit_curve(scored["hits"].to_numpy(), scored["toxic"].to_numpy(), scored["count"].to_numpy()), repeated)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:

@@ -91,6 +91,21 @@ def test_stems_of_clean_texts_tell_when_repeated(spark, documents):
     assert model.score(model.hits(f"vrombela {calm} vrombelb")[0]) > 0.3 > model.score(0.0)
 
 
+def test_toxicity_scores_do_not_depend_on_the_size_of_the_table(spark, documents):
+    # A made-up insult that most toxic texts repeat; one toxic and one clean text have it once.
+    pick = random.Random(8)
+    times = [4] * 59 + [1, 1] + [0] * 539
+    small = documents([(i, " ".join([made_up_text(pick, "xa", 12)] + ["blorgface"] * n)) for i, n in enumerate(times)])
+    copies = spark.range(20).withColumnRenamed("id", "copy")
+    large = small.crossJoin(copies).select((F.col("doc_id") * 20 + F.col("copy")).alias("doc_id"), F.concat_ws(" ", "text", "copy").alias("text"))
+    scores = []
+    for docs, size in ((small, 1), (large, 20)):
+        model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", (F.col("doc_id") < 60 * size).cast("int").alias("toxic")))
+        assert set(model.terms) == {"blorgface$"}
+        scores.append([model.score(total) for total in (0.0, 1.0, 2.0)])
+    assert scores[1] == pytest.approx(scores[0], abs=0.03)
+
+
 ODD_TEXTS = ["", " ", "  ", "a", "  a  b ", "a\nb", "\x00a", "▁a", "a▁b", "</s>x<s>", "<|endoftext|>", "ﬁ é́ 😀", "\t\t", "it's  \n done \n", "w" * 3000, "a " * 500 + " "]
 
 
