@@ -15,8 +15,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,16 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.common import stored
 
-# Training looks at about this many texts of either label at most.
-TRAINING_TEXTS = 3000
-# A term occurs in this share of toxic texts, and this share of its texts is toxic.
-MIN_SHARE, MIN_TEXTS, MIN_PURITY = 0.02, 5, 0.97
+# A term occurs in this many toxic texts, and this share of its texts is toxic.
+MIN_TEXTS, MIN_PURITY = 5, 0.97
 SHORTEST_STEM, LONGEST_STEM = 4, 16
 # The purity asked of stems that count only when repeated, among texts that repeat them.
 REPEATED_PURITY = 0.8
 # Terms of this length may be misspelled by one edit.
 FUZZY_LENGTH = 5
 END = "$"
+# Stems that a task counts before it passes them on.
+COUNTED_STEMS = 500_000
 
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 60
@@ -175,17 +177,13 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-self.base - self.slope * math.log1p(total)))
 
 
-def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int, purity: float = MIN_PURITY) -> dict[str, int]:
-    """Terms and the edits they allow, from ``(stem, toxic texts, clean texts)``.
+def choose_terms(pure: dict[str, int]) -> dict[str, int]:
+    """Terms and the edits they allow, from stems of toxic texts and how many of these have them.
 
     A stem is followed to longer ones as long as nearly all its toxic texts
     go along, so ``idio`` becomes the whole word ``idiot``, while a stem with
     many endings stays one.
     """
-    pure = {}
-    for stem, toxic, clean in counts:
-        if toxic >= max(MIN_TEXTS, MIN_SHARE * toxic_texts) and toxic >= purity * (toxic + clean):
-            pure[stem] = toxic
     longer: dict[str, str] = {}
     for stem, toxic in sorted(pure.items()):
         parent = stem[:-1]
@@ -200,20 +198,60 @@ def choose_terms(counts: Iterable[tuple[str, int, int]], toxic_texts: int, purit
     return terms
 
 
-def _stems(words: DataFrame) -> DataFrame:
-    """The rows of ``words`` once for every stem of their word."""
-    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    return words.select("toxic", "mark", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"))
+@lru_cache(100_000)
+def _stems(word: str) -> tuple[str, ...]:
+    """The stems of a word, one letter longer than terms get, as a misspelling may be."""
+    ended = word + END
+    return tuple(ended[:n] for n in range(SHORTEST_STEM, min(len(ended), LONGEST_STEM + 1) + 1))
 
 
-def _counted(stems: DataFrame, toxic_texts: int) -> list[tuple[str, int, int]]:
-    """How many toxic and clean texts have each stem, for stems that may become terms."""
-    counts = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-    kept = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic_texts)) & (F.col("toxic") > F.col("clean")))
-    return [tuple(row) for row in kept.collect()]
+def stem_times(text: str) -> Counter:
+    """How often a text has each stem."""
+    return Counter(chain.from_iterable(map(_stems, WORD.findall(text.lower()))))
 
 
-def _exact_where_ambiguous(terms: dict[str, int], clean_words: DataFrame) -> dict[str, int]:
+def _stem_counts(labelled: DataFrame) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts have each stem, and how many have it ``_again``."""
+    names = ["clean", "toxic", "clean_again", "toxic_again"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [Counter() for _ in names]
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for name, found in zip(names, counts, strict=True):
+                columns = [pa.array(list(found), pa.string()), pa.array([name] * len(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["stem", "name", "texts"])
+                found.clear()
+
+        for batch in batches:
+            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                times = stem_times(text)
+                counts[toxic].update(times.keys())
+                counts[toxic + 2].update([stem for stem, n in times.items() if n > 1])
+                if sum(map(len, counts)) > COUNTED_STEMS:
+                    yield from counted()
+        yield from counted()
+
+    parts = labelled.select("toxic", "text").mapInArrow(count, "stem string, name string, texts bigint")
+    return parts.groupBy("stem").agg(*(F.sum(F.when(F.col("name") == n, F.col("texts")).otherwise(0)).alias(n) for n in names))
+
+
+def _pure(counts: DataFrame, share: float, purity: float, again: str = "") -> dict[str, int]:
+    """Stems that occur in toxic texts and hardly anywhere else, with the number of these texts.
+
+    ``share`` of all texts are toxic.  Among many rare stems some are in toxic
+    texts only by chance, so the evidence asked for grows with the logarithm
+    of their number.
+    """
+    toxic, clean = F.col(f"toxic{again}"), F.col(f"clean{again}")
+    texts = toxic + clean
+    evidence = toxic * F.log(toxic / texts / share) + clean * F.log(F.greatest(clean, F.lit(1)) / texts / max(1 - share, 1e-9))
+    enough = F.when(toxic >= MIN_TEXTS, evidence > math.log(max(1, counts.count())))
+    telling = enough & (toxic >= purity * texts) & (F.length("stem") <= LONGEST_STEM)
+    return {row.stem: row.texts for row in counts.where(telling).select("stem", toxic.alias("texts")).collect()}
+
+
+def _exact_where_ambiguous(terms: dict[str, int], counts: DataFrame, pure: dict[str, int]) -> dict[str, int]:
     """The terms, without edits for those whose near misses are ordinary words of clean texts."""
     finder = TermFinder(terms)
 
@@ -221,9 +259,10 @@ def _exact_where_ambiguous(terms: dict[str, int], clean_words: DataFrame) -> dic
     def nearest(words: pa.Array) -> pa.Array:
         return pa.array([finder.find(w.rstrip(END)) for w in words.to_pylist()], pa.string())
 
-    missed = clean_words.groupBy("word").count().select(nearest("word").alias("term"), "count").where("term is not null")
-    ordinary = {row.term for row in missed.groupBy("term").agg(F.sum("count").alias("texts")).where("texts > 1").collect()}
-    return {term: 0 if term in ordinary else edits for term, edits in terms.items()}
+    words = counts.where(F.col("stem").endswith(END) & (F.col("clean") > 0))
+    missed = words.select(nearest("stem").alias("term"), "clean").where("term is not null")
+    clean = {row.term: row.clean for row in missed.groupBy("term").agg(F.sum("clean").alias("clean")).collect()}
+    return {term: edits if clean.get(term, 0) <= max(1, (1 - MIN_PURITY) * pure[term]) else 0 for term, edits in terms.items()}
 
 
 def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -251,37 +290,26 @@ def _fit_curve(totals: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tupl
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", training_texts: int = TRAINING_TEXTS
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
 ) -> ToxicityModel:
     """Learn the lexicon and the score's curve from texts labelled 0 or 1.
 
-    ``labels`` has an id and a label.  The lexicon comes from about
-    ``training_texts`` texts of either label, picked by a hash of their ids.
-    The curve comes from all labelled texts, as it depends on how many of them
-    are toxic.  Copies count once and rows without text or label are ignored.
-    Without toxic texts the model has no terms and scores every text alike.
+    ``labels`` has an id and a label.  All labelled texts are used, so that
+    languages and topics with a small share of them get terms too.  Copies
+    count once and rows without text or label are ignored.  Without toxic
+    texts the model has no terms and scores every text alike.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    share = {row.toxic: min(1.0, training_texts / row["count"]) for row in marked.groupBy("toxic").count().collect()}
-    if not share.get(1):
+    share = marked.agg(F.avg("toxic")).first()[0]
+    if not share:
         return ToxicityModel()
-    part = F.when(F.col("toxic") == 1, share[1]).otherwise(share.get(0, 0.0))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     labelled = _labelled_texts(texts, marked)
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part * 1_000_000).withColumn("mark", F.xxhash64("text")).cache()
-    try:
-        words = sample.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("word"), "mark")
-        words = words.where(F.length("word") >= SHORTEST_STEM - 1).withColumn("word", F.concat("word", F.lit(END)))
-        distinct = words.select("toxic", "mark", "word").distinct()
-        toxic_texts = sample.where("toxic = 1").count()
-        terms = choose_terms(_counted(_stems(distinct).distinct(), toxic_texts), toxic_texts)
-        terms = _exact_where_ambiguous(terms, distinct.where("toxic = 0"))
-        # Texts without any of these terms show which stems tell by being repeated.
-        silent = sample.where(toxicity("text", ToxicityModel(terms))["hits"] == 0).select("mark")
-        again = _stems(words.join(silent, "mark", "left_semi")).groupBy("toxic", "mark", "stem").count().where("count > 1")
-        repeated = dict.fromkeys(choose_terms(_counted(again, toxic_texts), toxic_texts, REPEATED_PURITY), 0)
-    finally:
-        sample.unpersist()
+    telling = (F.col("toxic") >= MIN_TEXTS) | F.col("stem").endswith(END)
+    counts = stored(_stem_counts(labelled).where(telling), "stem-counts")
+    pure = _pure(counts, share, MIN_PURITY)
+    terms = _exact_where_ambiguous(choose_terms(pure), counts, pure)
+    repeated = {stem: 0 for stem in choose_terms(_pure(counts, share, REPEATED_PURITY, "_again")) if stem not in terms}
     draft = ToxicityModel(terms, repeated_terms=repeated)
     hits = labelled.select("toxic", F.round(toxicity("text", draft)["hits"], 1).alias("hits"))
     scored = hits.groupBy("hits", "toxic").count().orderBy("hits", "toxic").toPandas().astype(float)

@@ -106,6 +106,15 @@ def test_toxicity_scores_do_not_depend_on_the_size_of_the_table(spark, documents
     assert scores[1] == pytest.approx(scores[0], abs=0.03)
 
 
+def test_rare_languages_get_toxic_terms(spark, documents):
+    # Made-up insults; one toxic text in sixty is in the second language.
+    pick = random.Random(4)
+    kinds = [("xa", "blorgface", 1)] * 708 + [("xb", "snizzwit", 1)] * 12 + [("xa", "", 0)] * 1400 + [("xb", "", 0)] * 24
+    docs = documents([(i, f"{made_up_text(pick, lang, 12)} {insult}") for i, (lang, insult, _) in enumerate(kinds)])
+    labels = spark.createDataFrame([(i, toxic) for i, (*_, toxic) in enumerate(kinds)], "doc_id bigint, toxic int")
+    assert {"blorgface$", "snizzwit$"} <= set(toxicity.fit_toxicity_model(docs, labels).terms)
+
+
 ODD_TEXTS = ["", " ", "  ", "a", "  a  b ", "a\nb", "\x00a", "▁a", "a▁b", "</s>x<s>", "<|endoftext|>", "ﬁ é́ 😀", "\t\t", "it's  \n done \n", "w" * 3000, "a " * 500 + " "]
 
 
