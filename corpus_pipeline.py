@@ -1,5 +1,6 @@
 """Prepare a corpus for training: drop toxic texts, near-duplicates and repeated
-passages, mix the sources to their target weights, and encode what is left.
+passages, mix the sources to their target weights, and encode what is left and
+decode it again.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; its
 result is stored as Parquet and read again as the next stage's documents.
@@ -45,10 +46,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their piece ids."""
+    """Documents with their piece ids and a digest of the text decoded from them."""
     prepare(spark)
     model = piece_codec.broadcast_model(spark, queries.tokenizer_file(queries.PIECE_MODEL))
-    return docs.withColumn("ids", piece_codec.encode_pieces(F.col("text"), model))
+    coded = docs.withColumn("ids", piece_codec.encode_pieces(F.col("text"), model))
+    return coded.withColumn("decoded_sha256", F.sha2(piece_codec.decode_pieces(F.col("ids"), model), 256))
 
 
 STAGES = [

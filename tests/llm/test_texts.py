@@ -1,5 +1,6 @@
 """Operators on single texts: languages, toxicity, codecs, token files, quality, mixing and totals."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crawlframe.llm import language_id, mixing, packed_ids, piece_codec, quality, token_rollup, toxicity
 
 SYLLABLES = {"xa": "ka ro mi tu ".split(), "xb": "sche ung ber eit".split(), "xc": "ção ões inh ais".split()}
@@ -134,6 +136,13 @@ def test_piece_codec_equals_the_library(spark, documents):
         assert row.ids == ids and row.decoded == library.decode(ids), row
 
 
+def test_encoded_corpus_tells_what_its_ids_decode_to(spark, documents):
+    model = piece_codec.broadcast_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    library = piece_codec.PieceCodec(model.value[1]).library
+    for row in corpus_pipeline.encode(spark, documents(list(enumerate(ODD_TEXTS))), "").collect():
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(row.ids).encode()).hexdigest(), row
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 11, 16, 17, 32])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001, np.uint64).astype("<u4")
