@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm import (
     language_id,
+    learned_partitions,
     mixing,
     packed_ids,
     piece_codec,
@@ -148,3 +149,12 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
     )
+
+
+def partition_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one that its learned partitions hold."""
+    embeddings = table(spark, tables_dir, "embeddings")
+    vectors = embeddings.select("vec_id", learned_partitions.usable_vector(F.col("embedding")).alias("vector")).where("vector is not null")
+    model = learned_partitions.fit_partitions(vectors)
+    index = learned_partitions.index_vectors(vectors, model)
+    return learned_partitions.nearest_in_partitions(index.where("vec_id % 20 = 0"), index, model)
