@@ -23,13 +23,14 @@ from crawlframe.llm.common import stored
 
 # Vectors that the model is fitted to, at most.
 TRAINING_VECTORS = 10_000
-# Wanted size of a part, and the most parts the training vectors can tell apart.
-PART_VECTORS, MOST_PARTS = 1024, 256
+# A table below the first size is searched whole.  Others have ``PARTS`` parts, and more
+# once these would outgrow a block, up to what the training vectors can tell apart.
+SEARCHED_WHOLE, PARTS, MOST_PARTS = 8192, 32, 512
 GRAPH_NEIGHBOURS = 10
 # Share of the sample's nearest vectors that the probed parts must hold.
 WANTED_RECALL = 0.94
-# Vectors of a part that meet in one task: a few MB of either kind.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 16_384
+# Vectors of a part that meet in one task: tens of MB at most.
+BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 16_384
 
 
 def usable_vector(vector: Column) -> Column:
@@ -164,7 +165,8 @@ def fit_partitions(vectors: DataFrame, k: int = 20, training_vectors: int = TRAI
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows, longest, width = vectors.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
-    levels = min(int(rows / PART_VECTORS), MOST_PARTS).bit_length() - 1 if rows >= 2 * PART_VECTORS else 0
+    parts = min(max(PARTS, rows // BLOCK_VECTORS), MOST_PARTS)
+    levels = parts.bit_length() - 1 if rows >= SEARCHED_WHOLE else 0
     model = PartitionModel(np.zeros(((width or 0) + 2, 1)), longest or 0.0, 1)
     if not levels:
         return model

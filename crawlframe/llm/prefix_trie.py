@@ -29,7 +29,7 @@ BLOCK_TURNS = 1 << 15
 
 PIECE = (
     "node binary, parent binary, depth bigint, conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, "
-    "saved_tokens bigint, open boolean, parent_open boolean, parent_conv_id bigint"
+    "saved_tokens bigint, open boolean, parent_open boolean, parent_conv_id bigint, ends string, block bigint"
 )
 
 
@@ -83,7 +83,7 @@ def _shared(a: list[bytes], b: list[bytes]) -> int:
     return low
 
 
-def trie_block(conv_ids: list[int], paths: list[list[bytes]], sizes: list[list[int]], before: int, after: int) -> dict[str, list]:
+def trie_block(conv_ids: list[int], paths: list[list[bytes]], sizes: list[list[int]], before: int, after: int, block: int) -> dict[str, list]:
     """The nodes of one sorted block, or their pieces in it, as columns of ``PIECE``.
 
     ``before`` and ``after`` are the turns that its first and last conversation
@@ -120,6 +120,10 @@ def trie_block(conv_ids: list[int], paths: list[list[bytes]], sizes: list[list[i
     is_open = goes_on | ((right == n - 1) & (after >= depth))
     least_id = RangeMinimum(ids).least(left, right)
 
+    ends: list[list[str]] = [[] for _ in chosen]
+    for conv_id, node in zip(conv_ids, node_of[offset[1:] - 1], strict=True):
+        ends[node].append(str(conv_id))
+
     def digest(i: int, d: int) -> bytes | None:
         return paths[i][d - 1] if d > 0 else b"" if d == 0 else None
 
@@ -135,10 +139,12 @@ def trie_block(conv_ids: list[int], paths: list[list[bytes]], sizes: list[list[i
         "open": is_open,
         "parent_open": is_open[parent] & (parent >= 0),
         "parent_conv_id": [i if p >= 0 else None for i, p in zip(least_id[parent].tolist(), parent, strict=True)],
+        "ends": [",".join(e) or None for e in ends],
+        "block": [block] * len(chosen),
     }
 
 
-_PIECE_TYPES = {"binary": pa.binary(), "bigint": pa.int64(), "boolean": pa.bool_()}
+_PIECE_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "boolean": pa.bool_()}
 _PIECE_SCHEMA = pa.schema([(name, _PIECE_TYPES[kind]) for name, kind in (c.split() for c in PIECE.split(", "))])
 
 
@@ -147,8 +153,8 @@ def _block_nodes(block: pa.Table) -> pa.Table:
         zip(*(block.column(c).to_pylist() for c in ("path", "conv_id", "sizes")), strict=True), key=lambda row: row[:2]
     )
     paths, ids, sizes = zip(*rows, strict=True)
-    before, after = block.column("before")[0].as_py(), block.column("after")[0].as_py()
-    columns = trie_block(list(ids), list(paths), list(sizes), before, after)
+    place = [block.column(c)[0].as_py() for c in ("before", "after", "block")]
+    columns = trie_block(list(ids), list(paths), list(sizes), *place)
     return pa.table([pa.array(columns[f.name], f.type) for f in _PIECE_SCHEMA], schema=_PIECE_SCHEMA)
 
 
@@ -181,6 +187,23 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return stored(paths, "conversation-paths")
 
 
+def _joined_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of every node's comma-joined ``ends``, which follow each other."""
+    current, digest, done = None, None, []
+    for batch in batches:
+        for node, ends in zip(batch.column("node").to_pylist(), batch.column("ends").to_pylist(), strict=True):
+            if node == current:
+                digest.update(b"," + ends.encode())
+                continue
+            if digest:
+                done.append((current, digest.hexdigest()))
+            current, digest = node, hashlib.sha256(ends.encode())
+    if digest:
+        done.append((current, digest.hexdigest()))
+    nodes, digests = zip(*done, strict=True) if done else ((), ())
+    yield pa.record_batch([pa.array(nodes, pa.binary()), pa.array(digests, pa.string())], ["node", "ends_sha256"])
+
+
 def conversation_trie(paths: DataFrame) -> DataFrame:
     """All prefixes of the conversations in :func:`conversation_paths`, one row each.
 
@@ -190,7 +213,9 @@ def conversation_trie(paths: DataFrame) -> DataFrame:
     * ``n_convs``: conversations that begin with it; ``n_children``: next turns they
       have; ``n_leaves``: prefixes that begin with it and have no next turn;
     * ``saved_tokens``: over it and all longer prefixes, the bytes of the last text
-      times the conversations beyond the first: what storing each prefix once saves.
+      times the conversations beyond the first: what storing each prefix once saves;
+    * ``ends_sha256``: SHA-256 of the ids, ascending and comma-joined, of the
+      conversations that have no further turn; null if there are none.
 
     Null roles and texts count as empty; turns of one number go by their digests;
     rows without ``conv_id`` take no part; no conversations give no rows.
@@ -214,39 +239,17 @@ def conversation_trie(paths: DataFrame) -> DataFrame:
     )
     pieces = stored(blocks.join(ends, "block").groupBy("block").applyInArrow(_block_nodes, PIECE), "conversation-nodes")
 
+    whole = pieces.where("not open").withColumn("ends_sha256", F.sha2(F.col("ends").cast("binary"), 256))
+    # A node that spans blocks: a row for each of them, its ids in the blocks' order.
+    spanning = pieces.where("open")
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
-    spanning = pieces.where("open").groupBy("node", "depth").agg(
+    joined = spanning.groupBy("node", "depth").agg(
         F.first("parent").alias("parent"), F.min("conv_id").alias("conv_id"), *sums, F.first("parent_open").alias("parent_open")
     )
-    nodes = pieces.where("not open").unionByName(spanning, allowMissingColumns=True)
-    parents = spanning.select(F.col("node").alias("parent"), F.col("conv_id").alias("spanning_parent"))
+    ends = spanning.where("ends is not null").select("node", "block", "ends").repartition("node").sortWithinPartitions("node", "block")
+    joined = joined.join(ends.mapInArrow(_joined_digests, "node binary, ends_sha256 string"), "node", "left")
+    nodes = whole.unionByName(joined, allowMissingColumns=True)
+    parents = joined.select(F.col("node").alias("parent"), F.col("conv_id").alias("spanning_parent"))
     below = nodes.where("parent_open").drop("parent_conv_id").join(parents, "parent").withColumnRenamed("spanning_parent", "parent_conv_id")
-    columns = ["node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    columns = ["node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     return nodes.where("not parent_open").select(columns).unionByName(below.select(columns))
-
-
-def end_digests(paths: DataFrame) -> DataFrame:
-    """For every prefix that is a whole conversation: SHA-256 of those conversations' ids, ascending, comma-joined.
-
-    Ids stream through their task, so many equal conversations need no memory.
-    """
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, digest = None, None
-        for batch in batches:
-            nodes, values = [], []
-            for node, conv_id in zip(batch.column("node").to_pylist(), batch.column("conv_id").to_pylist(), strict=True):
-                if node == current:
-                    digest.update(b",%d" % conv_id)
-                    continue
-                if digest:
-                    nodes.append(current)
-                    values.append(digest.hexdigest())
-                current, digest = node, hashlib.sha256(b"%d" % conv_id)
-            yield pa.record_batch([pa.array(nodes, pa.binary()), pa.array(values, pa.string())], ["node", "ends_sha256"])
-        if digest:
-            yield pa.record_batch([pa.array([current], pa.binary()), pa.array([digest.hexdigest()])], ["node", "ends_sha256"])
-
-    last = F.when(F.size("path") > 0, F.element_at("path", -1)).otherwise(F.lit(b""))
-    ends = paths.select(last.alias("node"), "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
-    return ends.mapInArrow(digests, "node binary, ends_sha256 string")

@@ -98,7 +98,7 @@ def test_trie_equals_a_plain_one(spark, monkeypatch, block):
     rows = [(i, n, role or None, text or None, "x") for i, turns in conversations.items() for n, (role, text) in enumerate(turns)]
     turns = spark.createDataFrame(rows, TURNS + ", path string")
     paths = prefix_trie.conversation_paths(turns, spark.createDataFrame([(i,) for i in conversations], "conv_id bigint"))
-    nodes = prefix_trie.conversation_trie(paths).join(prefix_trie.end_digests(paths), "node", "left").drop("node")
+    nodes = prefix_trie.conversation_trie(paths).drop("node")
     assert sorted(map(tuple, nodes.collect()), key=str) == plain_trie(conversations)
 
 
@@ -106,7 +106,7 @@ def test_trie_of_nothing(spark):
     paths = prefix_trie.conversation_paths(spark.createDataFrame([], TURNS))
     assert prefix_trie.conversation_trie(paths).count() == 0
     only = prefix_trie.conversation_paths(spark.createDataFrame([], TURNS), spark.createDataFrame([(7,)], "conv_id bigint"))
-    assert [tuple(r)[1:] for r in prefix_trie.conversation_trie(only).collect()] == [(7, 0, None, 1, 0, 1, 0)]
+    assert [tuple(r)[1:] for r in prefix_trie.conversation_trie(only).collect()] == [(7, 0, None, 1, 0, 1, 0, hashlib.sha256(b"7").hexdigest())]
 
 
 def test_range_minimum_equals_a_scan():

@@ -46,7 +46,8 @@ def test_small_tables_are_searched_whole(spark):
 @pytest.mark.parametrize("lengths", [(1, 1), (0.5, 3)])
 def test_parts_of_clustered_vectors_give_the_nearest(spark, monkeypatch, lengths):
     """A third of the vectors are copies of one; few parts are probed and recall stays high."""
-    monkeypatch.setattr(lp, "PART_VECTORS", 150)
+    monkeypatch.setattr(lp, "SEARCHED_WHOLE", 1000)
+    monkeypatch.setattr(lp, "PARTS", 16)
     monkeypatch.setattr(lp, "BLOCK_VECTORS", 200)
     random = np.random.default_rng(2)
     points = np.repeat(random.normal(size=(16, 12)), 100, axis=0) + random.normal(size=(1600, 12)) * 0.4
