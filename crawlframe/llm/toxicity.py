@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.common import stored
+from crawlframe.llm.common import only_memory, stored
 
 # A term occurs in this many toxic texts, and this share of its texts is toxic.
 MIN_TEXTS, MIN_PURITY = 5, 0.97
@@ -36,7 +36,12 @@ REPEATED_PURITY = 0.8
 FUZZY_LENGTH = 5
 END = "$"
 # Stems that a task counts before it passes them on.
-COUNTED_STEMS = 500_000
+COUNTED_STEMS = 200_000
+
+# Labelled texts that the model learns from, about and at most on average.
+TRAINING_TEXTS = 30_000
+# Words whose terms a task remembers.
+REMEMBERED_WORDS = 200_000
 
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 60
@@ -155,7 +160,7 @@ class ToxicityModel:
             return 0.0, 0
         lower, words = text.lower(), self.words
         distinct = set(WORD.findall(lower))
-        if len(words) > 500_000:
+        if len(words) > REMEMBERED_WORDS:
             words.clear()
         new = distinct.difference(words)
         find, find_repeated = self.finder.find, self.repeated_finder.find
@@ -198,7 +203,7 @@ def choose_terms(pure: dict[str, int]) -> dict[str, int]:
     return terms
 
 
-@lru_cache(100_000)
+@lru_cache(20_000)
 def _stems(word: str) -> tuple[str, ...]:
     """The stems of a word, one letter longer than terms get, as a misspelling may be."""
     ended = word + END
@@ -265,11 +270,18 @@ def _exact_where_ambiguous(terms: dict[str, int], counts: DataFrame, pure: dict[
     return {term: edits if clean.get(term, 0) <= max(1, (1 - MIN_PURITY) * pure[term]) else 0 for term, edits in terms.items()}
 
 
-def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id``, ``toxic`` and ``text`` of the labelled texts; of copies, only the one with the least id."""
-    marks = texts.select("id", F.xxhash64("text").alias("mark")).join(labels, "id")
-    firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*")
-    return texts.join(stored(firsts, "labelled-texts"), "id")
+def _labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, training_texts: int) -> DataFrame:
+    """``toxic`` and ``text`` of about ``training_texts`` labelled texts; of copies, only the one with the least id.
+
+    Both labels are sampled alike, so their shares stay true.  The sampled ids
+    go to the texts, which are never shuffled, and the sample is stored.
+    """
+    share = min(1.0, training_texts / max(rows, 1))
+    picked = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
+    ids = labels.where(picked if share < 1 else F.lit(True))
+    sample = stored(docs.join(F.broadcast(ids), "id"), "labelled-texts")  # as many ids as the sample has texts
+    firsts = sample.groupBy(F.xxhash64("text")).agg(F.min(F.struct("id", "toxic")).alias("first")).select("first.*")
+    return sample.join(F.broadcast(firsts.distinct()), ["id", "toxic"])
 
 
 def _fit_curve(totals: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -290,21 +302,27 @@ def _fit_curve(totals: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tupl
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+    training_texts: int = TRAINING_TEXTS,
 ) -> ToxicityModel:
     """Learn the lexicon and the score's curve from texts labelled 0 or 1.
 
-    ``labels`` has an id and a label.  All labelled texts are used, so that
-    languages and topics with a small share of them get terms too.  Copies
+    ``labels`` has an id and a label.  A random ``training_texts`` of the labelled
+    texts are used, or all if there are fewer; a term needs a number of toxic
+    texts, not a share, so rare languages and topics get terms too.  Copies
     count once and rows without text or label are ignored.  Without toxic
     texts the model has no terms and scores every text alike.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    share = marked.agg(F.avg("toxic")).first()[0]
+    rows, share = marked.agg(F.count("*"), F.avg("toxic")).first()
     if not share:
         return ToxicityModel()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    labelled = _labelled_texts(texts, marked)
+    labelled = _labelled_texts(texts, marked, rows, training_texts)
     telling = (F.col("toxic") >= MIN_TEXTS) | F.col("stem").endswith(END)
     counts = stored(_stem_counts(labelled).where(telling), "stem-counts")
     pure = _pure(counts, share, MIN_PURITY)
@@ -324,6 +342,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("score double, hits double, terms_found int")
     def of_batch(texts: pa.Array) -> pa.Array:
+        only_memory("toxicity")
         found = [model.hits(t) for t in texts.to_pylist()]
         columns = [
             pa.array([model.score(total) for total, _ in found], pa.float64()),
