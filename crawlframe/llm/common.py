@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,29 @@ WORD = r"[^\x20\x09-\x0D]+"
 TEXT_ROWS_PER_BATCH = 500
 
 
+T = TypeVar("T")
+_MEMORY: dict[Hashable, object] = {}
+
+
+def only_memory(owner: Hashable, build: Callable[[], T] | None = None) -> T | None:
+    """What a Python worker keeps from task to task, built once for its ``owner``.
+
+    Workers outlive their stages, so a worker keeps this for one owner at a
+    time: another one, with or without something to keep, frees what was there.
+    """
+    if owner not in _MEMORY:
+        held = bool(_MEMORY)
+        _MEMORY.clear()
+        if held:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:  # glibc keeps freed memory otherwise
+                trim(0)
+        _MEMORY[owner] = build() if build else None
+    return _MEMORY[owner]
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Make the package importable on the executors and size Arrow batches for text."""
     ship_library(spark)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crawlframe.llm.common import only_memory
+
 BLOCK_IDS = 1 << 18
-# Words remembered per Python worker, about 150 MB, and the longest of them.
-REMEMBERED_WORDS = 700_000
+# Words remembered per Python worker, about 100 MB, and the longest of them.
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 # Where a space between others belongs to the stretch before it.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
@@ -64,7 +66,9 @@ class WordEncoder:
         import tokenizers
 
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True  # their names in a text are ordinary text
+        added = self.library.get_added_tokens_decoder().values()
+        # The library finds these names anywhere in a text, so texts with one are encoded whole.
+        self.names = re.compile("|".join(re.escape(token.content) for token in added) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -75,14 +79,16 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; none for a null text."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            # Frequent words came first, so the older half is the one worth keeping.
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
         # The first word has no space before it and is looked up with a mark that no word has.
-        split = []
-        for text in texts:
+        split, whole = [], {}
+        for number, text in enumerate(texts):
             if not text:
                 split.append([])
-            elif JOINED_SPACE.search(text):
-                split.append([" " + text])
+            elif JOINED_SPACE.search(text) or self.names.search(text):
+                whole[number] = text
+                split.append([])
             else:
                 first, *rest = text.split(" ")
                 split.append([" " + first, *rest] if first else rest)
@@ -96,18 +102,16 @@ class WordEncoder:
                 out.append(b"".join(map(known.__getitem__, words)))
             except KeyError:
                 out.append(b"".join([known[w] if w in known else learned[w] for w in words]))
+        if whole:
+            for number, ids in zip(whole, self._encode(list(whole.values())), strict=True):
+                out[number] = ids
         return out
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
 def _encoder(definition) -> WordEncoder:
     """The worker's encoder for a broadcast definition, built once."""
     key, text = definition.value
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(text)
-    return _ENCODERS[key]
+    return only_memory(("tokenizer", key), lambda: WordEncoder(text))
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str):

@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.llm.common import only_memory
+
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Chunks remembered per Python worker, about 100 MB, and the longest of them.
@@ -220,14 +222,10 @@ class PieceCodec:
         return text[1:] if first in self.spaced else text
 
 
-_CODECS: dict[int, PieceCodec] = {}
-
-
 def _codec(model) -> PieceCodec:
     """The worker's codec for a broadcast model, built once."""
-    if model.value[0] not in _CODECS:
-        _CODECS[model.value[0]] = PieceCodec(model.value[1])
-    return _CODECS[model.value[0]]
+    key, data = model.value
+    return only_memory(("pieces", key), lambda: PieceCodec(data))
 
 
 def broadcast_model(spark: SparkSession, path: str):

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.common import stored
+from crawlframe.llm.common import only_memory, stored
 from crawlframe.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -76,6 +76,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def of_batch(texts: pa.Array) -> pa.Array:
+        only_memory("fingerprints")
         return pa.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
 
     return of_batch(text.cast("binary"))

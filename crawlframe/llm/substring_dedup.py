@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.common import stored
+from crawlframe.llm.common import only_memory, stored
 
 MIN_WORDS = 13
 GROUP_WORDS = 5
@@ -233,6 +233,7 @@ def _names(docs: DataFrame, min_words: int) -> DataFrame:
     """``name, doc_id`` of every segment."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        only_memory("passages")
         for batch in batches:
             codes, begins = word_codes(batch.column("text"))
             text, _, _, name = segments(codes, begins, min_words)
@@ -304,6 +305,7 @@ def _routed_segments(docs: DataFrame, repeated, crowded, min_words: int) -> Data
         return pa.record_batch({n: pa.array(rows[n], t) for n, t in zip(names, types, strict=True)})
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        only_memory("passages")
         held, count = [], 0
         for batch in batches:
             held.append(cut(batch))
@@ -321,6 +323,7 @@ def _matched_spans(routed: DataFrame, min_words: int) -> DataFrame:
     """Stream every shard's segments in document order; the spans that earlier documents have."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        only_memory("passages")
         shard, name = None, None
         for batch in batches:
             out: tuple[list, list, list] = ([], [], [])
