@@ -96,6 +96,27 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return thresholds
 
 
+def _with_copies(docs: DataFrame, id_column: str, text_column: str, source_column: str, seed: int, max_repeats: int) -> DataFrame:
+    """The documents, as a struct ``row``, with ``size``, ``source_size``, ``target`` and ``copies``.
+
+    A document's source and id decide how often it is taken, so texts stay
+    where they are: only the plan, one row per source, is joined to them.
+    """
+    measures = {"source": F.col(source_column).cast("string"), "size": word_count(F.col(text_column)), "place": place(id_column, seed)}
+    rows = stored(docs.select(*(c.alias(name) for name, c in measures.items())), "sizes")
+    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), max_repeats), "targets")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    budgets = targets.withColumn("whole", whole).withColumn("need", F.col("target") - F.col("whole") * F.col("source_size"))
+    thresholds = hash_thresholds(rows, budgets.select("source", "need"))
+    plan = budgets.join(
+        thresholds.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left"
+    ).select(F.col("source").alias("of"), "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold"))
+    plan = stored(plan, "mix-plan")  # a table of known size, so Spark broadcasts it if it is small
+    measured = docs.select(F.struct(*docs.columns).alias("row"), *(c.alias(name) for name, c in measures.items()))
+    copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("long")
+    return measured.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("row", "size", "source_size", "target", copies.alias("copies"))
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -114,34 +135,18 @@ def mix_sources(
     that repeat an id share its place and are taken together.  The same input
     and seed give the same mix, however the rows are partitioned.
     """
-    rows = stored(
-        docs.select(
-            F.col(id_column).alias("doc_id"),
-            F.col(source_column).cast("string").alias("source"),
-            word_count(F.col(text_column)).alias("size"),
-            place(id_column, seed).alias("place"),
-        ),
-        "sizes",
-    )
-    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), max_repeats), "targets")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = targets.withColumn("whole", whole).withColumn("need", F.col("target") - F.col("whole") * F.col("source_size"))
-    thresholds = hash_thresholds(rows, budgets.select("source", "need"))
-    plan = budgets.join(
-        thresholds.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left"
-    ).select(F.col("source").alias("of"), "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold"))
-    copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("long")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("doc_id").alias(id_column), "size", "source_size", "target", copies.alias("copies")
-    )
+    taken = _with_copies(docs.select(*{id_column, text_column, source_column}), id_column, text_column, source_column, seed, max_repeats)
+    return taken.select(F.col(f"row.`{id_column}`").alias(id_column), "size", "source_size", "target", "copies")
 
 
-def mixed_corpus(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_corpus(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    seed: int = 0,
+    max_repeats: int = MAX_REPEATS,
+) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs, id_column, **options).where("copies > 0").groupBy(id_column).agg(F.max("copies").alias("copies"))
-    copies = copies.withColumnRenamed(id_column, "taken_id").withColumnRenamed("copies", "taken_copies")
-    taken = docs.select(F.struct(*docs.columns).alias("row")).join(
-        copies, F.col(f"row.`{id_column}`").eqNullSafe(F.col("taken_id"))
-    )
-    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("taken_copies").cast("int"))))
-    return repeated.select("row.*")
+    taken = _with_copies(docs, id_column, text_column, source_column, seed, max_repeats).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
