@@ -95,17 +95,18 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Learn centroids from labelled texts; None when there is no usable text.
 
-    About ``training_texts`` texts of each language are used, picked by a
-    hash of the text; rows without text or language are ignored.  Each
+    About ``training_texts`` different texts of each language are used, picked by
+    a hash of the text; copies count once and rows without text or language are ignored.  Each
     language is clustered in a task of its own, and only the centroids reach
     the driver.
     """
     labelled = texts.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    shares = {row.lang: min(1.0, training_texts / row["count"]) for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("mark")).distinct()
+    shares = {row.lang: min(1.0, training_texts / row["count"]) for row in different.groupBy("lang").count().collect()}
     if not shares:
         return None
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -8,6 +8,7 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -34,6 +35,25 @@ def test_languages_are_told_apart(spark, documents):
     assert documents(rows).select(language_id.language(F.col("text"), None)["lang"].alias("l")).distinct().collect() == [("und",)]
 
 
+def test_a_language_of_copies_is_learned(spark, documents):
+    """Made-up texts: a few hundred different ones of one language, many copies of ten of another."""
+    english = [(i, f"the river and the house number {i} are near the old town", "en") for i in range(300)]
+    german = [(1000 + i, f"der Fluss und das Haus mit der Nummer {i % 10} liegen nahe der Stadt", "de") for i in range(5000)]
+    model = language_id.fit_language_model(documents(english + german), training_texts=100)
+    asked = documents([(1, "das Haus liegt nahe der Stadt"), (2, "the house is near the town")])
+    found = asked.select("doc_id", language_id.language(F.col("text"), model)["lang"]).collect()
+    assert dict(map(tuple, found)) == {1: "de", 2: "en"}
+
+
+def test_names_of_special_tokens_are_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "one <|endoftext|> two", "<|endoftext |>", "plain  text \n here", None]
+    fresh = tokenizers.Tokenizer.from_str(definition)
+    expected = [fresh.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed_ids.WordEncoder(definition).encode(texts)] == expected
+
+
 def test_term_finder_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
