@@ -12,6 +12,9 @@ from pyspark.sql.types import BinaryType
 
 from crawlframe.functions import http
 
+# What a small body may unpack to; hostile pages unpack to gigabytes.
+LARGEST_BODY = 256 << 20
+
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)(?:;.*?)?\r\n", re.DOTALL)
 
 
@@ -36,13 +39,14 @@ def join_chunks(body: bytes) -> bytes:
 
 
 def gunzip(body: bytes) -> bytes:
-    """The data of one or more complete gzip members."""
-    parts = []
+    """The data of one or more complete gzip members, ``LARGEST_BODY`` bytes at most."""
+    parts, room = [], LARGEST_BODY
     while body or not parts:
         member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(body))
-        if not member.eof:
-            raise ValueError("cut gzip data")
+        parts.append(member.decompress(body, room + 1))
+        room -= len(parts[-1])
+        if room < 0 or not member.eof:
+            raise ValueError("cut gzip data, or too much of it")
         body = member.unused_data
     return b"".join(parts)
 

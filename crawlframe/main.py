@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import argparse
 import os
+import signal
 import sys
+import threading
 
 if __package__ in (None, ""):  # started as a file: make the package importable
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -45,16 +47,24 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run one job; a streaming job runs until it is stopped."""
+    """Run one job; a streaming job runs until a SIGTERM, which lets it stop in order."""
     args = parser().parse_args(arguments)
     spark = build_session()
     if args.job == "batch":
         batch_extract_job(spark, args.input, args.output, sep=args.separator, output_format=args.format)
     else:
         checkpoint = args.checkpoint or f"{args.output.rstrip('/')}-checkpoint"
-        stream_extract_job(
+        query = stream_extract_job(
             spark, args.input, args.output, checkpoint, sep=args.separator, trigger=args.trigger, available_now=args.once
-        ).awaitTermination()
+        )
+        asked_to_stop = threading.Event()
+        signal.signal(signal.SIGTERM, lambda *_: asked_to_stop.set())
+        while not query.awaitTermination(1):
+            # Between two batches, so that none is cut off.
+            if asked_to_stop.is_set() and not query.status["isTriggerActive"]:
+                query.stop()
+                break
+    spark.stop()
 
 
 if __name__ == "__main__":

@@ -6,14 +6,17 @@ has no shuffle, so it scales with the number of archive files and executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.dates import DEFAULT_STAMP_PATTERN
+from crawlframe.operators.capture_index import REVISIT, surt_key
 from crawlframe.operators.extract import extract_html, kept_pages
-from crawlframe.session import configure
+from crawlframe.session import configure, shared_work_dir
 from crawlframe.sinks import pages as sinks
-from crawlframe.sources.warc import warc_scan
+from crawlframe.sources.warc import list_archives, read_records_at, scan_archives, warc_scan
 
 OUTPUT_FORMATS = ("sequencefile", "text")
 
@@ -23,6 +26,9 @@ RECORD_TABLE_COLUMNS = (
     "reject_reason", "key", "html",
 )
 
+BACKFILL_PREFIX = "backfill_"
+BACKFILL_SCHEMA = "record_id string, source_file string, record_index bigint, key string, html string"
+
 
 def extracted_archives(
     spark: SparkSession, input_path: str, stamp_pattern: str = DEFAULT_STAMP_PATTERN
@@ -90,3 +96,62 @@ def batch_extract_with_rejects(
 def read_record_table(spark: SparkSession, records_path: str) -> DataFrame:
     """The record table of :func:`batch_extract_with_rejects`."""
     return spark.read.parquet(records_path)
+
+
+def extract_indexed_urls(spark: SparkSession, input_path: str, index: DataFrame, urls: DataFrame) -> DataFrame:
+    """Every page captured of the wanted URLs, read by way of a capture index.
+
+    ``urls`` has one column.  URLs are matched by their key (see
+    :func:`crawlframe.operators.capture_index.surt_key`).  Only the wanted records
+    are read, and those of a large archive are shared among several tasks;
+    wholly gzipped archives are read from their start.
+    """
+    configure(spark)
+    wanted = urls.select(surt_key(F.col(urls.columns[0])).alias("urlkey")).where("urlkey is not null").distinct()
+    hits = index.where(F.col("mime").isNull() | (F.col("mime") != REVISIT)).join(wanted, "urlkey")
+    name = F.element_at(F.split("path", "/"), -1)
+    files = list_archives(spark, input_path).select("path", name.alias("source_file"))
+    places = hits.join(files, "source_file")
+    records = read_records_at(places.withColumnRenamed("offset", "record_offset"))
+    pages = kept_pages(extract_html(records)).select("source_file", "record_index", "key", "html")
+    return pages.join(hits.select("source_file", "record_index", "urlkey", "timestamp", "url"), ["source_file", "record_index"])
+
+
+def backfill_job(spark: SparkSession, files: DataFrame, delivered: DataFrame, output_path: str) -> str | None:
+    """Deliver pages of archives that a streaming job left out, but no record twice.
+
+    ``files`` names the archives (``path``), ``delivered`` the records the stream
+    delivered (``record_id``).  What earlier runs added is read from their own
+    folders, so a folder and the note of what it holds are committed as one, and
+    running again after a failure or a success adds only what is missing.  Of
+    several pages of a record, the one in the first file, then at the first
+    position, is taken.
+
+    Returns the new folder ``backfill_<n>`` below ``output_path`` (Parquet:
+    ``record_id, source_file, record_index, key, html``), or None when there was
+    nothing to add.
+    """
+    configure(spark)
+    runs = sinks.finished_folders(spark, output_path, BACKFILL_PREFIX)
+    known = delivered.select("record_id")
+    if runs:
+        known = known.unionByName(spark.read.parquet(*runs).select("record_id"))
+    columns = ["record_id", "source_file", "record_index"]
+    staged = f"{shared_work_dir(spark)}/backfill-pages-{uuid.uuid4().hex}"
+    kept_pages(extract_html(scan_archives(files))).select(*columns, "key", "html").write.parquet(staged)
+    pages = spark.read.parquet(staged)
+    # Records are chosen by their places alone; texts move only if they are delivered.
+    new = pages.select(*columns).where("record_id is not null").join(known.distinct(), "record_id", "left_anti")
+    first = new.groupBy("record_id").agg(F.min(F.struct("source_file", "record_index")).alias("place")).select("record_id", "place.*")
+    added = pages.join(first, columns, "left_semi")
+    if first.isEmpty():
+        return None
+    folder = f"{output_path.rstrip('/')}/{BACKFILL_PREFIX}{len(runs) + 1:08d}"
+    added.dropDuplicates(columns).write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def read_backfill(spark: SparkSession, output_path: str) -> DataFrame:
+    """All pages that :func:`backfill_job` has delivered."""
+    runs = sinks.finished_folders(spark, output_path, BACKFILL_PREFIX)
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(*runs) if runs else spark.createDataFrame([], BACKFILL_SCHEMA)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
-from crawlframe.operators import hosts, links, pages, redirects, reports
+from crawlframe.operators import host_rank, hosts, links, pages, redirects, reports
 from crawlframe.operators.extract import extract_html, http_message_split
 from crawlframe.plans.tables import crawl_files, page_archive, warc_records
 from crawlframe.session import shared_work_dir, ship_library
@@ -133,6 +133,11 @@ def page_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.page_link_graph(_extracted(spark, tables_dir))
 
 
+def host_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts by the links that other hosts give them, to decide which sites to crawl first."""
+    return host_rank.host_link_rank(page_link_graph(spark, tables_dir))
+
+
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs that extracted pages link to but the crawl never captured."""
     captured = links.captured_urls(warc_records(spark, tables_dir))

@@ -42,6 +42,16 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
 
 
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders below ``path`` whose names begin so and whose writing is complete, in order of their names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(hadoop_path) if status.getPath().getName().startswith(prefix)]
+    return sorted(f.toString() for f in folders if fs.exists(f.suffix("/_SUCCESS")))
+
+
 def require_new_output(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output folder already exists."""
     if path_exists(spark, path):

@@ -35,7 +35,8 @@ def open_path(path: str):
     """Open a path as Spark lists it (``file:/...``, ``hdfs://host/...``) for reading.
 
     Spark's listings hold raw Hadoop path strings, so names with spaces or
-    ``%`` are taken literally, never percent-decoded.
+    ``%`` are taken literally, never percent-decoded.  The file can be read from
+    any position.
     """
     local = local_path(path)
     if local is not None:
@@ -45,4 +46,4 @@ def open_path(path: str):
     scheme, rest = path.split("://", 1)
     netloc, _, inner = rest.partition("/")
     filesystem, located = fs.FileSystem.from_uri(f"{scheme}://{netloc}/{quote(inner)}")
-    return filesystem.open_input_stream(located)
+    return filesystem.open_input_file(located)

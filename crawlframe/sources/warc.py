@@ -12,7 +12,13 @@ as one stream, so the last two cases need no distinction.
 
 A record cut short by the end of the file (a damaged or still growing file)
 yields one row with ``read_error`` true and a null block; the records before
-it are unaffected and nothing after it is read.
+it are unaffected and nothing after it is read.  A block too large for a column
+gives such a row, too, but the records after it are read.
+
+``record_offset`` is the byte at which a record, or the gzip member that holds
+it alone, starts in its file; null in wholly gzipped files.  With it, single
+records are read without the rest of the file, and several tasks can share a
+large one: see :func:`read_records_at`.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ RECORD_SCHEMA = (
     "source_file string, record_index bigint, record_id string, warc_type string, "
     "warc_date timestamp, target_uri string, ip_address string, block_type string, "
     "content_length bigint, payload_digest string, refers_to string, truncated string, "
-    "block binary, read_error boolean"
+    "block binary, read_error boolean, record_offset bigint"
 )
 
 # The columns of a scanned record that the stored ``warc_records`` table shares.
@@ -54,6 +60,8 @@ HEADER_COLUMNS = {
     "warc-truncated": "truncated",
 }
 
+# Larger blocks fit neither an Arrow nor a JVM value with room to work on it.
+LARGEST_BLOCK = 1 << 30
 # An Arrow batch is closed once its blocks reach this many bytes.
 BATCH_BYTES = 16 << 20
 BATCH_ROWS = 512
@@ -76,6 +84,7 @@ _ARROW_SCHEMA = pa.schema(
         ("truncated", pa.string()),
         ("block", pa.binary()),
         ("read_error", pa.bool_()),
+        ("record_offset", pa.int64()),
     ]
 )
 
@@ -100,17 +109,22 @@ class _Gunzip:
         self.started = False
         self.damaged = False
         self.ended = False
+        self.fetched = len(head)  # bytes read from the file
+        self.given = 0  # bytes returned
+        # Where members start: position in the output -> position in the file.
+        self.members = {0: 0}
 
     def read(self, size: int) -> bytes:
         while not self.ended:
-            source = self.source or self.handle.read(_READ_CHUNK)
+            source = self.source or self._fetch()
             self.source = b""
             if self.member.eof:
                 if len(source) == 1:
-                    source += self.handle.read(_READ_CHUNK)
+                    source += self._fetch()
                 if source[:2] != GZIP_MAGIC:
                     self.ended = True
                     break
+                self.members[self.given] = self.fetched - len(source)
                 self.member, self.started = zlib.decompressobj(31), False
             elif not source:
                 # A member without any output held the start of a record that is lost.
@@ -119,9 +133,15 @@ class _Gunzip:
             out = self._decompress(source, size)
             if out:
                 self.started = True
+                self.given += len(out)
                 return out
         return b""
 
+    def _fetch(self) -> bytes:
+        source = self.handle.read(_READ_CHUNK)
+        self.fetched += len(source)
+        return source
+
     def _decompress(self, source: bytes, size: int) -> bytes:
         before = self.member.copy()
         try:
@@ -148,6 +168,16 @@ class _Reader:
         self.raw = _Gunzip(head, handle) if head == GZIP_MAGIC else handle
         self.buf = bytearray() if head == GZIP_MAGIC else bytearray(head)
         self.eof = False
+        self.taken = 0  # bytes handed out
+
+    def file_offset(self, position: int) -> int | None:
+        """The byte of the file at which this position starts, if reading can begin there."""
+        if not isinstance(self.raw, _Gunzip):
+            return position
+        members = self.raw.members
+        for earlier in [start for start in members if start < position]:
+            del members[earlier]
+        return members.get(position)
 
     @property
     def damaged(self) -> bool:
@@ -168,19 +198,26 @@ class _Reader:
         while True:
             i = self.buf.find(b"\n")
             if i >= 0:
-                line = bytes(self.buf[: i + 1])
-                del self.buf[: i + 1]
-                return line
+                return self._take(i + 1)
             if not self._fill():
-                line = bytes(self.buf)
-                self.buf.clear()
-                return line
+                return self._take(len(self.buf))
 
     def read(self, n: int) -> bytes:
         while len(self.buf) < n and self._fill():
             pass
+        return self._take(n)
+
+    def skip(self, n: int) -> int:
+        """Pass over up to ``n`` bytes in pieces; how many there were."""
+        left = n
+        while left and (piece := self.read(min(left, _READ_CHUNK))):
+            left -= len(piece)
+        return n - left
+
+    def _take(self, n: int) -> bytes:
         out = bytes(self.buf[:n])
         del self.buf[:n]
+        self.taken += len(out)
         return out
 
 
@@ -211,24 +248,34 @@ def _header_value(raw: bytes) -> str:
     return value
 
 
-def read_records(path: str) -> Iterator[dict]:
+def _next_line(reader: _Reader) -> tuple[bytes, int]:
+    """The next line that is not empty, and its position."""
+    while True:
+        position = reader.taken
+        line = reader.readline()
+        if line not in (b"\r\n", b"\n"):
+            return line, position
+
+
+def read_records(path: str, start: int = 0) -> Iterator[dict]:
     """Yield the records of one archive file as dicts of the record columns.
 
     A record that the end of the file or damaged compression cuts short gives
     one row with ``read_error``, and nothing after it is read.  A failing read
-    raises, so that Spark tries the file again.
+    raises, so that Spark tries the file again.  With ``start``, the offset of a
+    record, reading begins there, and records are counted from it.
     """
     name = file_name(path)
     with open_path(path) as handle:
+        if start:
+            handle.seek(start)
         reader = _Reader(handle)
         index = 0
-        while True:
-            line = reader.readline()
-            while line in (b"\r\n", b"\n"):
-                line = reader.readline()
-            if not line and not reader.damaged:
-                return
-            row = {"source_file": name, "record_index": index, "read_error": False}
+        line, position = _next_line(reader)
+        while line or reader.damaged:
+            offset = reader.file_offset(position)
+            row = {"source_file": name, "record_index": index, "read_error": False, "block": None}
+            row["record_offset"] = None if offset is None else start + offset
             headers_done = False
             while line.startswith(b"WARC/"):
                 header = reader.readline()
@@ -241,11 +288,20 @@ def read_records(path: str) -> Iterator[dict]:
                     row[column] = _header_value(value)
             length = row["content_length"] = _as_int(row.get("content_length"))
             row["warc_date"] = _parse_date(row.get("warc_date"))
-            block = reader.read(length) if headers_done and length is not None else b""
-            if not headers_done or length is None or len(block) < length:
+            if not headers_done or length is None:
+                yield row | {"read_error": True}
+                return
+            if length > LARGEST_BLOCK:
+                row["read_error"], found = True, reader.skip(length)
+            else:
+                row["block"] = reader.read(length)
+                found = len(row["block"])
+            if found < length:
                 yield row | {"read_error": True, "block": None}
                 return
-            row["block"] = block
+            line, position = _next_line(reader)
+            if line and reader.file_offset(position) is None:
+                row["record_offset"] = None  # its gzip member holds other records, too
             yield row
             index += 1
 
@@ -262,20 +318,55 @@ def _to_batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
 
 
+def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Record rows as Arrow batches of bounded size."""
+    held: list[dict] = []
+    size = 0
+    for row in rows:
+        held.append(row)
+        size += len(row["block"] or b"")
+        if size >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield _to_batch(held)
+            held, size = [], 0
+    if held:
+        yield _to_batch(held)
+
+
 def records_from_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: archive paths in, record batches out."""
-    rows: list[dict] = []
-    size = 0
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            for row in read_records(path):
-                rows.append(row)
-                size += len(row.get("block") or b"")
-                if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
-                    yield _to_batch(rows)
-                    rows, size = [], 0
-    if rows:
-        yield _to_batch(rows)
+    return _batched(row for batch in batches for path in batch.column("path").to_pylist() for row in read_records(path))
+
+
+def _records_from_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: sorted places of records in, these records out."""
+
+    def found() -> Iterator[dict]:
+        current, last, records = None, -1, iter(())
+        for batch in batches:
+            for path, offset, index in zip(*(batch.column(c).to_pylist() for c in ("path", "record_offset", "record_index")), strict=True):
+                if path != current or (offset is not None and index != last + 1):
+                    records = read_records(path, offset or 0)
+                if offset is None:
+                    yield next(row for row in records if row["record_index"] == index)
+                else:
+                    yield next(records) | {"record_index": index}
+                current, last = path, index
+
+    return _batched(found())
+
+
+def read_records_at(places: DataFrame) -> DataFrame:
+    """The records at given places: ``path``, ``record_offset`` and ``record_index``, each place once.
+
+    Places with an offset are dealt by ranges of bytes, so that several tasks
+    share a large archive and each reads forward in it.  Without one, a file is
+    read from its start by one task, up to the last record wanted.
+    """
+    columns = places.select("path", "record_offset", "record_index")
+    ranges = columns.where("record_offset is not null").repartitionByRange("path", "record_offset")
+    whole = columns.where("record_offset is null").repartition("path")
+    read = [part.sortWithinPartitions("path", "record_index").mapInArrow(_records_from_places, RECORD_SCHEMA) for part in (ranges, whole)]
+    return read[0].unionByName(read[1])
 
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint"

@@ -10,7 +10,8 @@ A file is read when, in this order:
 3. it became visible at most ``horizon`` seconds after its last
    modification (600 s by default); files that show up later are stale.  A
    running job knows only that a new file has come since it last listed the
-   folder, so it skips a file only if that listing was already too late.
+   folder, found anything or not, so it skips a file only if that listing was
+   already too late.
 
 The rules are column expressions, so they apply to a listing of the input
 folder in a micro-batch and to a stored table of file arrivals alike.
@@ -22,6 +23,7 @@ import datetime as dt
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 IN_FLIGHT_MARKER = "COPYING"
 DEFAULT_HORIZON_SECONDS = 600
@@ -80,21 +82,21 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def _read_note(spark: SparkSession, path: str) -> str | None:
-    """The first line of a small file, or None when there is none."""
+    """The first line of a small file, or None when there is no file or line."""
     fs, located = _hadoop_fs(spark, path)
     if not fs.exists(located):
         return None
     stream = fs.open(located)
     try:
         java = spark.sparkContext._jvm.java.io
-        return java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine().strip()
+        return (java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine() or "").strip() or None
     finally:
         stream.close()
 
 
-def _write_note(spark: SparkSession, path: str, text: str) -> None:
+def _write_note(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, located = _hadoop_fs(spark, path)
-    out = fs.create(located, False)
+    out = fs.create(located, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -124,16 +126,57 @@ def remembered_since(spark: SparkSession, checkpoint: str, since: dt.datetime |
     return chosen
 
 
+def _listings(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + ".listings"
+
+
 def earliest_arrival(spark: SparkSession, checkpoint: str, batch_id: int, since: dt.datetime) -> dt.datetime:
     """The time after which the files of a micro-batch have arrived.
 
     A file that is new in one listing may have come at any time since the
     listing before, during a slow batch or while the job was stopped.  Each
-    batch notes its own time beside the checkpoint on its first try, and a
-    replay finds the same notes; the first batch counts from ``since``.
+    batch notes its own time and that of the listing before it on its first try,
+    and a replay finds the same note; before the first listing it is ``since``.
+    """
+    folder = _listings(checkpoint)
+    kept = _read_note(spark, f"{folder}/{batch_id}")
+    if kept is None:
+        before = _read_note(spark, f"{folder}/{batch_id - 1}") if batch_id else None
+        looks = [since, *(utc(note.split()[0]) for note in (before, _read_note(spark, f"{folder}/quiet")) if note)]
+        kept = f"{dt.datetime.now(dt.timezone.utc).isoformat()} {max(looks).isoformat()}"
+        _write_note(spark, f"{folder}/{batch_id}", kept)
+    return utc(kept.split()[1])
+
+
+class QuietListings(StreamingQueryListener):
+    """Notes when a query last looked into its folder and found nothing.
+
+    Spark hands a query no batch then, so the note comes from its events: when it
+    idles, and when a run over everything present ends.
     """
-    folder = checkpoint.rstrip("/") + ".listings"
-    if _read_note(spark, f"{folder}/{batch_id}") is None:
-        _write_note(spark, f"{folder}/{batch_id}", dt.datetime.now(dt.timezone.utc).isoformat())
-    before = _read_note(spark, f"{folder}/{batch_id - 1}") if batch_id else None
-    return since if before is None else utc(before)
+
+    def __init__(self, spark: SparkSession, checkpoint: str, started: dt.datetime):
+        self.spark, self.note, self.started = spark, f"{_listings(checkpoint)}/quiet", started
+        self.query_id: str | None = None
+
+    def _found_nothing(self, query_id, looked_at: dt.datetime) -> None:
+        if str(query_id) == self.query_id:
+            kept = _read_note(self.spark, self.note)
+            if kept is None or utc(kept) < looked_at:
+                _write_note(self.spark, self.note, looked_at.isoformat(), overwrite=True)
+
+    def onQueryStarted(self, event) -> None:
+        """The query's id is set by whoever starts it."""
+
+    def onQueryProgress(self, event) -> None:
+        """Batches note their own time."""
+
+    def onQueryIdle(self, event) -> None:
+        self._found_nothing(event.id, utc(event.timestamp))
+
+    def onQueryTerminated(self, event) -> None:
+        # All that was there at the start of a complete run has been handled.
+        if event.exception is None:
+            self._found_nothing(event.id, self.started)
+        if str(event.id) == self.query_id:
+            self.spark.streams.removeListener(self)
