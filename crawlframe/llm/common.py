@@ -26,6 +26,15 @@ T = TypeVar("T")
 _MEMORY: dict[Hashable, object] = {}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers idle on after their tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:  # glibc keeps freed memory otherwise
+        trim(0)
+
+
 def only_memory(owner: Hashable, build: Callable[[], T] | None = None) -> T | None:
     """What a Python worker keeps from task to task, built once for its ``owner``.
 
@@ -36,11 +45,7 @@ def only_memory(owner: Hashable, build: Callable[[], T] | None = None) -> T | No
         held = bool(_MEMORY)
         _MEMORY.clear()
         if held:
-            gc.collect()
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-            if trim:  # glibc keeps freed memory otherwise
-                trim(0)
+            release_memory()
         _MEMORY[owner] = build() if build else None
     return _MEMORY[owner]
 

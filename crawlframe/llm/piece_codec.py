@@ -246,6 +246,23 @@ def encode_pieces(text: Column, model) -> Column:
     return of_batch(text)
 
 
+def recode_pieces(text: Column, model) -> Column:
+    """A struct of a text's ``ids``, as :func:`encode_pieces` gives them, and the ``decoded`` text.
+
+    One Python worker does both, so only one holds the vocabulary.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def of_batch(texts: pa.Array) -> pa.Array:
+        codec = _codec(model)
+        ids, offsets = codec.encode(texts.to_pylist())
+        decoded = [codec.decode(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return of_batch(text)
+
+
 def decode_pieces(ids: Column, model) -> Column:
     """The text of an array of ids; null for a null array."""
 

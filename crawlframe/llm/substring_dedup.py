@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.common import only_memory, stored
+from crawlframe.llm.common import only_memory, release_memory, stored
 
 MIN_WORDS = 13
 GROUP_WORDS = 5
@@ -239,6 +239,7 @@ def _names(docs: DataFrame, min_words: int) -> DataFrame:
             text, _, _, name = segments(codes, begins, min_words)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.record_batch({"name": name.view(np.int64), "doc_id": pa.array(ids[text], pa.int64())})
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(of_batches, "name bigint, doc_id bigint")
 
@@ -315,6 +316,8 @@ def _routed_segments(docs: DataFrame, repeated, crowded, min_words: int) -> Data
                 held, count = [], 0
         if held:
             yield fold(held)
+        del held
+        release_memory()
 
     return docs.select("doc_id", "row_id", "text").mapInArrow(of_batches, SEGMENT)
 
@@ -339,6 +342,8 @@ def _matched_spans(routed: DataFrame, min_words: int) -> DataFrame:
                     out[1].append(start + first)
                     out[2].append(count)
             yield pa.record_batch({"row_id": pa.array(out[0], pa.int64()), "start": pa.array(out[1], pa.int32()), "windows": pa.array(out[2], pa.int32())})
+        shard = None
+        release_memory()
 
     return routed.repartition("shard").sortWithinPartitions("shard", "doc_id").mapInArrow(of_batches, SPAN)
 
