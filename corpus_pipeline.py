@@ -49,8 +49,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their piece ids and a digest of the text decoded from them."""
     prepare(spark)
     model = piece_codec.broadcast_model(spark, queries.tokenizer_file(queries.PIECE_MODEL))
-    coded = docs.withColumn("ids", piece_codec.encode_pieces(F.col("text"), model))
-    return coded.withColumn("decoded_sha256", F.sha2(piece_codec.decode_pieces(F.col("ids"), model), 256))
+    coded = docs.select(F.struct("*").alias("row"), piece_codec.recode_pieces(F.col("text"), model).alias("coded"))
+    return coded.select("row.*", "coded.ids", F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
