@@ -41,7 +41,8 @@ codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 class PieceCodec:
     """Encoder and decoder for one BPE model file's bytes, with byte fallback."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED_CHUNKS):
+        self.remembered = remembered
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.library.get_piece_size())
         plain = [i for i in ids if not (self.library.is_control(i) or self.library.is_byte(i) or self.library.is_unknown(i))]
@@ -197,9 +198,9 @@ class PieceCodec:
                 split.append([chunk[1:] for chunk in CHUNK.findall(SPACE + text.replace(" ", SPACE))])
             else:
                 split.append(text.split(" "))
-        if len(self.known) > REMEMBERED_CHUNKS:
+        if len(self.known) > self.remembered:
             # Frequent chunks came first, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), REMEMBERED_CHUNKS // 2))
+            self.known = dict(islice(self.known.items(), self.remembered // 2))
         known = self.known
         new = set().union(*split).difference(known)
         learned = self.learn(list(new)) if new else {}
@@ -222,10 +223,10 @@ class PieceCodec:
         return text[1:] if first in self.spaced else text
 
 
-def _codec(model) -> PieceCodec:
+def _codec(model, remembered: int = REMEMBERED_CHUNKS) -> PieceCodec:
     """The worker's codec for a broadcast model, built once."""
     key, data = model.value
-    return only_memory(("pieces", key), lambda: PieceCodec(data))
+    return only_memory(("pieces", key, remembered), lambda: PieceCodec(data, remembered))
 
 
 def broadcast_model(spark: SparkSession, path: str):
@@ -246,15 +247,17 @@ def encode_pieces(text: Column, model) -> Column:
     return of_batch(text)
 
 
-def recode_pieces(text: Column, model) -> Column:
+def recode_pieces(text: Column, model, remembered: int = REMEMBERED_CHUNKS // 4) -> Column:
     """A struct of a text's ``ids``, as :func:`encode_pieces` gives them, and the ``decoded`` text.
 
-    One Python worker does both, so only one holds the vocabulary.
+    One Python worker does both, so only one holds the vocabulary.  It remembers
+    fewer chunks than where encoding is all there is to do: this costs some time
+    and leaves memory to the stages around it.
     """
 
     @F.arrow_udf("ids array<int>, decoded string")
     def of_batch(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
+        codec = _codec(model, remembered)
         ids, offsets = codec.encode(texts.to_pylist())
         decoded = [codec.decode(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))

@@ -401,13 +401,15 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     spans = spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
 
     @F.arrow_udf("kept_text binary, n_words bigint, n_removed bigint")
-    def cut(texts: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = [
-            cut_words(t or b"", list(zip(s or (), w or (), strict=True)), min_words)
-            for t, s, w in zip(texts.to_pylist(), starts.to_pylist(), windows.to_pylist(), strict=True)
-        ]
-        kept, total, removed = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], list(names))
+    def cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            rows = [
+                cut_words(text or b"", list(zip(starts or (), windows or (), strict=True)), min_words)
+                for text, starts, windows in zip(*(c.to_pylist() for c in columns), strict=True)
+            ]
+            kept, total, removed = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], list(names))
+        release_memory()
 
     joined = rows.select("row", "row_id").join(spans, "row_id", "left")
     done = cut(F.col(f"row.`{text_column}`").cast("binary"), F.col("spans.start"), F.col("spans.windows"))
