@@ -1,6 +1,7 @@
 """Changes of pages over time, the archive merge, redirects and host windows on small hand-made records."""
 
 import datetime as dt
+import os
 import random
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators.extract import extract_html
 from crawlframe.operators.filters import filter_html_content
-from crawlframe.operators.pages import page_change_frequency
+from crawlframe.operators.pages import merge_into_archive, page_change_frequency
 from crawlframe.operators.redirects import redirect_edges
 from crawlframe.sinks import archive_store
 from crawlframe.streaming.jobs import host_windows
@@ -67,6 +68,34 @@ def test_archive_takes_newer_captures_once(spark, scratch):
     assert {r.url: r.html for r in archive_store.read_archive(spark, streamed).collect()} == want
 
 
+def test_merge_rewrites_only_buckets_it_changes(spark, scratch):
+    urls = [f"http://h.example/{i}" for i in range(200)]
+    archive = spark.createDataFrame([(url, "k", after(i % 3), f"page {i}") for i, url in enumerate(urls)], archive_store.ARCHIVE_SCHEMA)
+    nothing = extract_html(frame(spark, [record("f", 0, b"no page")]))
+    assert archive_store.merge_pages(spark, scratch, nothing, initial=archive, urls_per_bucket=10) == 1
+    buckets, before = archive_store.live_buckets(spark, scratch)
+    assert buckets == 20
+    # One newer page, one new URL, and one older page that changes nothing.
+    changes = [(urls[7], 50, b"newer"), ("http://h.example/new", 50, b"new"), (urls[8], -50, b"older")]
+    crawl = extract_html(frame(spark, [record("g", i, message(text), uri=url, at=after(at)) for i, (url, at, text) in enumerate(changes)]))
+    # A merge that failed before its end leaves a folder without a marker.
+    os.makedirs(f"{scratch}/v=00000002/of=20/bucket=0")
+    assert archive_store.merge_pages(spark, scratch, crawl) == 3
+    _, now = archive_store.live_buckets(spark, scratch)
+    assert 1 <= sum(before.get(bucket) != folder for bucket, folder in now.items()) <= 2
+    want = sorted(map(tuple, merge_into_archive(archive, crawl).collect()))
+    assert sorted(map(tuple, archive_store.read_archive(spark, scratch).collect())) == want
+    assert archive_store.merge_pages(spark, scratch, crawl) == 3
+
+
+def test_pages_of_one_time_and_key_are_told_apart_by_their_html(spark, scratch):
+    def rows(html):
+        return spark.createDataFrame([("http://h.example/", "k", after(0), html)], archive_store.ARCHIVE_SCHEMA)
+
+    assert [archive_store.merge_rows(spark, scratch, rows(html)) for html in ("b", "a", "c", "b")] == [1, 1, 2, 2]
+    assert [r.html for r in archive_store.read_archive(spark, scratch).collect()] == ["c"]
+
+
 def test_redirects_and_html_filter(spark):
     def moved(location, status="302 Found"):
         return f"HTTP/1.1 {status}\r\nLocation: {location}\r\n\r\n".encode()
