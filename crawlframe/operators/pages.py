@@ -106,6 +106,14 @@ def unpacked_body_pages(extracted: DataFrame) -> DataFrame:
     ).dropDuplicates(list(POSITION))
 
 
+def page_captures(extracted: DataFrame) -> DataFrame:
+    """``target_uri``, ``warc_date`` and ``html`` of kept responses and of revisits that found their page."""
+    columns = ["target_uri", "warc_date", "html"]
+    responses = extracted.where(_kept() & (F.col("warc_type") == "response")).select(*columns)
+    revisits = revisit_resolution(extracted, *columns[:2]).where(F.col("resolved") & F.col("key").isNotNull())
+    return responses.unionByName(revisits.select(*columns))
+
+
 def page_change_frequency(extracted: DataFrame) -> DataFrame:
     """How often the HTML of each URL changed between its captures.
 
@@ -116,9 +124,7 @@ def page_change_frequency(extracted: DataFrame) -> DataFrame:
     URL is, so a URL captured all the time is no single task's work.
     """
     moment = ["target_uri", "warc_date"]
-    responses = extracted.where(_kept() & (F.col("warc_type") == "response")).select(*moment, "html")
-    revisits = revisit_resolution(extracted, *moment).where(F.col("resolved") & F.col("key").isNotNull())
-    captures = responses.unionByName(revisits.select(*moment, "html")).withColumn("digest", F.sha2("html", 256))
+    captures = page_captures(extracted).withColumn("digest", F.sha2("html", 256))
     moments = captures.select(*moment, "digest").distinct().groupBy(*moment).agg(
         F.count(F.lit(1)).alias("versions"), F.min("digest").alias("digest")
     )

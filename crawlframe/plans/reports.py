@@ -10,9 +10,10 @@ for what each computes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.functions.dates import SORTABLE_STAMP_PATTERN
-from crawlframe.operators import host_rank, hosts, links, pages, redirects, reports
+from crawlframe.operators import broken_links as broken, host_rank, hosts, links, pages, redirects, reports
 from crawlframe.operators.extract import extract_html, http_message_split
 from crawlframe.plans.tables import crawl_files, page_archive, warc_records
 from crawlframe.session import shared_work_dir, ship_library
@@ -144,6 +145,12 @@ def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.crawl_frontier(page_link_graph(spark, tables_dir), captured)
 
 
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links on extracted pages that lead to an error or a redirect loop, for those who mend them."""
+    shared_work_dir(spark)
+    return broken.broken_links(page_link_graph(spark, tables_dir), http_message_split(warc_records(spark, tables_dir)))
+
+
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest kept response page of each target URI."""
     return pages.latest_page_per_url(_extracted(spark, tables_dir))
@@ -210,6 +217,23 @@ def page_archive_upsert(spark: SparkSession, tables_dir: str, store: str | None
     return archive_store.read_archive(spark, root)
 
 
+def page_version_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of each page with the time it was valid, from this crawl and ``page_archive``.
+
+    ``store`` is the history's folder; by default a new one in the session's
+    shared work folder.  Both are added to what it holds already.
+    """
+    import uuid
+
+    from crawlframe.sinks import page_history
+
+    root = store or f"{shared_work_dir(spark)}/page-history-{uuid.uuid4().hex}"
+    crawl = pages.page_captures(_extracted(spark, tables_dir)).toDF("url", "captured_at", "html")
+    archived = page_archive(spark, tables_dir).select("url", F.col("fetched_at").alias("captured_at"), "html")
+    page_history.add_captures(spark, root, crawl.unionByName(archived))
+    return page_history.read_history(spark, root)
+
+
 # Expected results as SQL (DuckDB dialect, tables as views of the same names).
 
 DAMAGED_RECORDS_SQL = """
