@@ -98,7 +98,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     is looked up under four keys by the 17 values its key may have lost one
     bit to, so the join reads a fixed number of rows per fingerprint.  As the
     fingerprints are distinct, one has at most 43,744 others within three
-    bits, whatever the size of its group of copies.
+    bits, whatever the size of its group of copies.  Both sides are shuffled:
+    Spark takes them for as small as the stored fingerprints, and would
+    otherwise gather all their copies on the driver to broadcast them.
     """
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be 0 to {SEGMENTS - 1}")
@@ -128,7 +130,7 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         within = (F.bit_count(differing.bitwiseAND(F.get(masks, F.col("start")))) <= budgets[length - 1]) & within
     return (
         keyed.withColumnRenamed("fingerprint", "a")
-        .join(probes, "key")
+        .join(probes.hint("merge"), "key")
         .where((F.col("a") < F.col("b")) & within)
         .select("a", "b")
         .distinct()

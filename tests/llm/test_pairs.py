@@ -40,6 +40,13 @@ def test_near_fingerprints_finds_every_close_pair(spark):
         assert found == {(a, b) for a in prints for b in prints if a < b and near(a, b) <= limit}
 
 
+def test_lookups_of_fingerprints_are_not_broadcast(spark):
+    """They are many times the size that Spark knows from the stored fingerprints."""
+    prints = spark.createDataFrame([(p,) for p in range(5)], "fingerprint bigint")
+    plan = simhash.near_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 5), (5, 6), (6, 7), (3, 3), (None, 4)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
