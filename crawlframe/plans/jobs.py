@@ -104,7 +104,9 @@ def extract_indexed_urls(spark: SparkSession, input_path: str, index: DataFrame,
     ``urls`` has one column.  URLs are matched by their key (see
     :func:`crawlframe.operators.capture_index.surt_key`).  Only the wanted records
     are read, and those of a large archive are shared among several tasks;
-    wholly gzipped archives are read from their start.
+    wholly gzipped archives are read from their start.  Pages meet their index
+    rows in a shuffle: Spark takes them for as small as the places they were read
+    from, and would otherwise gather them on the driver to broadcast them.
     """
     configure(spark)
     wanted = urls.select(surt_key(F.col(urls.columns[0])).alias("urlkey")).where("urlkey is not null").distinct()
@@ -114,7 +116,7 @@ def extract_indexed_urls(spark: SparkSession, input_path: str, index: DataFrame,
     places = hits.join(files, "source_file")
     records = read_records_at(places.withColumnRenamed("offset", "record_offset"))
     pages = kept_pages(extract_html(records)).select("source_file", "record_index", "key", "html")
-    return pages.join(hits.select("source_file", "record_index", "urlkey", "timestamp", "url"), ["source_file", "record_index"])
+    return pages.hint("merge").join(hits.select("source_file", "record_index", "urlkey", "timestamp", "url"), ["source_file", "record_index"])
 
 
 def backfill_job(spark: SparkSession, files: DataFrame, delivered: DataFrame, output_path: str) -> str | None:

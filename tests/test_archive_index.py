@@ -82,5 +82,9 @@ def test_wanted_urls_are_read_by_the_index(spark, scratch):
     assert index.where("mime = 'warc/revisit'").count() == 1
     assert index.where("offset is null").select("source_file").distinct().collect() == [("b.warc.gz",)]
     urls = spark.createDataFrame([("https://EXAMPLE.com/3",), ("http://example.com:80/3",), ("http://other.example/4",), ("http://gone.example/",), (None,)], "url string")
-    found = extract_indexed_urls(spark, f"{scratch}/in", index, urls).select("url", "html").collect()
+    extracted = extract_indexed_urls(spark, f"{scratch}/in", index, urls)
+    found = extracted.select("url", "html").collect()
     assert sorted(map(tuple, found)) == [("http://example.com/3", "<p>3</p>" * 4), ("http://other.example/4", "<p>4</p>" * 5)]
+    # The join that gives pages their index rows comes first in the plan; pages must not pass through one process.
+    joins = [line for line in extracted._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
