@@ -149,6 +149,8 @@ def run_job(spark, watched, scratch, **options):
         spark, watched, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), available_now=True, **options
     )
     query.awaitTermination()
+    # The job's last listing is noted by a listener, which may come a little later.
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
     out = os.path.join(scratch, "out")
     pages = read_text(spark, out).collect() if os.path.exists(out) else []
     return sorted(r.key.split("/p")[1].split(":")[0] for r in pages)
