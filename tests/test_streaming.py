@@ -217,6 +217,14 @@ def test_a_replayed_batch_keeps_its_files(spark, scratch):
     assert sorted(os.listdir(folder)) == before
 
 
+def test_a_batch_is_written_without_keeping_its_pages(spark, scratch, monkeypatch):
+    pages = spark.createDataFrame([("k", "h")], "key string, html string")
+    monkeypatch.setattr(type(pages), "persist", lambda *_: pytest.fail("all pages of the batch are kept"))
+    assert streams.write_batch_folder(pages, os.path.join(scratch, "out_00000000"))
+    assert not streams.write_batch_folder(pages.where("key = 'x'"), os.path.join(scratch, "out_00000001"))
+    assert os.listdir(scratch) == ["out_00000000"]
+
+
 def test_job_with_a_processing_time_trigger(spark, scratch):
     watched, staging = folders(scratch, "in", "stage")
     arrive(watched, staging, "one.warc", [archive(1)], dt.datetime.now(UTC))
