@@ -9,10 +9,12 @@ end.  Spark's writer commits them, so a lost task leaves nothing behind.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain, islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,16 @@ REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 # Where a space between others belongs to the stretch before it.
 JOINED_SPACE = re.compile(r"\s (?!\S)")
+# Latin, Greek and Cyrillic letters; marks without the apostrophe, which may begin an English ending.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u052f"
+MARKS = r"!-&(-/:-@\[-`{-~"
+PIECE = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+| ?[{MARKS}]+|(?<=\S)\n(?=\S)")
+# Byte-level vocabularies write a byte as its Latin-1 character, or one above 255 if that is not visible.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+CHARACTER_NAMES = {n: chr(n).encode().decode("latin-1").translate(BYTE_NAMES) for n in range(0x530)}
+# Parts of words remembered besides whole words: marks, endings and frequent stems.
+REMEMBERED_PIECES = 1 << 16
 
 BLOCK = "part int, block int, first_id bigint, n_ids bigint, width int, doc_ids array<bigint>, doc_sizes array<bigint>, packed binary"
 
@@ -54,11 +66,14 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return (bits.astype("<u4") << np.arange(width, dtype="<u4")).sum(axis=1, dtype="<u4")
 
 
-class WordEncoder:
-    """A byte-level BPE tokenizer that looks repeated words up.
+class WordEncoder(dict):
+    """A byte-level BPE tokenizer that remembers the ids of words.
 
     Its rules never join a word to the space after it, so a text's ids are
-    those of its words, each with the space before it.
+    those of its words, each with the space before it.  A word not met before
+    is cut into its letters, digits and marks, as the library cuts it, and they
+    go straight to the library's model; the library itself takes words with
+    other characters.
     """
 
     def __init__(self, definition: str):
@@ -66,45 +81,57 @@ class WordEncoder:
         import tokenizers
 
         self.library = tokenizers.Tokenizer.from_str(definition)
+        self.model = self.library.model
         added = self.library.get_added_tokens_decoder().values()
         # The library finds these names anywhere in a text, so texts with one are encoded whole.
         self.names = re.compile("|".join(re.escape(token.content) for token in added) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        coded = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(coded), "<u4").tobytes()
-        return [data[a:b] for a, b in pairwise(accumulate((4 * len(ids) for ids in coded), initial=0))]
+        rules = json.loads(definition)
+        cuts = rules.get("pre_tokenizer") or {}
+        usual = cuts.get("type") == "ByteLevel" and cuts.get("use_regex", True) and not cuts.get("add_prefix_space", True)
+        self.cut = PIECE.findall if usual and not rules.get("normalizer") else lambda word: ()
+        self.pieces: dict[str, bytes] = {}
+
+    def _encode_pieces(self, pieces: list[str]) -> bytes:
+        coded = b""
+        for piece in pieces:
+            known = self.pieces.get(piece)
+            if known is None:
+                ids = [token.id for token in self.model.tokenize(piece.translate(CHARACTER_NAMES))]
+                known = array("I", ids).tobytes()
+                if len(self.pieces) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_LENGTH:
+                    self.pieces[piece] = known
+            coded += known
+        return coded
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        # A text's first word has no space before it and is looked up with a mark that no word has.
+        text = word[1:] if word[:1] == " " else " " + word
+        pieces = self.cut(text)
+        whole = len("".join(pieces)) == len(text)
+        ids = self._encode_pieces(pieces) if whole else self._encode_whole(text)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; none for a null text."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS:
             # Frequent words came first, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-        # The first word has no space before it and is looked up with a mark that no word has.
-        split, whole = [], {}
-        for number, text in enumerate(texts):
+            kept = list(islice(self.items(), REMEMBERED_WORDS // 2))
+            self.clear()
+            self.update(kept)
+        out = []
+        for text in texts:
             if not text:
-                split.append([])
+                out.append(b"")
             elif JOINED_SPACE.search(text) or self.names.search(text):
-                whole[number] = text
-                split.append([])
+                out.append(self._encode_whole(text))
             else:
                 first, *rest = text.split(" ")
-                split.append([" " + first, *rest] if first else rest)
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        learned = dict(zip(new, self._encode([w[1:] if w[:1] == " " else " " + w for w in new]), strict=True)) if new else {}
-        known.update((w, ids) for w, ids in learned.items() if len(w) <= REMEMBERED_LENGTH)
-        out = []
-        for words in split:
-            try:
-                out.append(b"".join(map(known.__getitem__, words)))
-            except KeyError:
-                out.append(b"".join([known[w] if w in known else learned[w] for w in words]))
-        if whole:
-            for number, ids in zip(whole, self._encode(list(whole.values())), strict=True):
-                out[number] = ids
+                out.append(b"".join(map(self.__getitem__, [" " + first, *rest] if first else rest)))
         return out
 
 

@@ -54,6 +54,17 @@ def test_names_of_special_tokens_are_encoded_as_the_library_does():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packed_ids.WordEncoder(definition).encode(texts)] == expected
 
 
+def test_ordinary_words_go_straight_to_the_tokenizers_model(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = packed_ids.WordEncoder(file.read())
+    texts = ["Õhtul käis ta poes, 12 korda!\nSiis (lõpuks) koju.", "Жук ползёт;", "a"]
+    expected = [e.ids for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    whole = []
+    monkeypatch.setattr(encoder, "_encode_whole", whole.append)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    assert whole == []
+
+
 def test_term_finder_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
